@@ -14,11 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.operators import codes, consultations, fraud, reconcile, reporting
+from claimflow.session import ensure_checkpoint_dir
 from claimflow.sources.tables import Sources
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's ``spark.checkpoint.dir``."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -82,7 +82,7 @@ def json_scalar(c: Column | str, key: str) -> Column:
     a JSON object or array.
     """
     value = F.get_json_object(_col(c), f"$.{key}")
-    nested = (F.json_object_keys(value).isNotNull() | F.json_array_length(value).isNotNull()) & F.regexp_like(
-        value, F.lit(r"^\s*[\[{]")
-    )
+    # Only text opening like a container pays for the container test.
+    opens = value.startswith("{") | value.startswith("[")
+    nested = F.when(opens, F.json_object_keys(value).isNotNull() | F.json_array_length(value).isNotNull())
     return F.when(F.coalesce(nested, F.lit(False)), F.lit(None).cast("string")).otherwise(value)

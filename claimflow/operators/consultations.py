@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import json_scalar, success_status
-from claimflow.operators.joins import bounded_broadcast
+from claimflow.operators.joins import bounded_broadcast, spread_join
 from claimflow.operators.relational import pick_max_per_key
 from claimflow.sources.tables import LOOKUP_MAX_ROWS, SCHEMAS
 
@@ -85,14 +85,9 @@ def resolve_patient_identity(consults: DataFrame, profiles: DataFrame) -> DataFr
 
     ``consults`` must carry the parsed payload fields of :func:`with_payload_fields`.
     Profiles sharing a code multiply rows; callers reduce to one row per consultation.
-    Rows without an account code skip the join.
     """
     prof = profiles.select(F.col("id").alias("__prof_id"), F.col("code").alias("__prof_code"), F.col("name").alias("__prof_name"))
-    with_code = consults.where(F.col("__partner_code").isNotNull())
-    without = consults.where(F.col("__partner_code").isNull())
-    joined = with_code.join(prof, with_code["__partner_code"] == prof["__prof_code"], "left").unionByName(
-        without, allowMissingColumns=True
-    )
+    joined = spread_join(consults, prof, [("__partner_code", "__prof_code")])
     return joined.withColumn(
         "profile_id", F.coalesce(F.col("patient_profile_id").cast("string"), F.col("__prof_id").cast("string"))
     ).withColumn("patient_name", F.coalesce(F.col("__prof_name"), F.col("__json_name")))
@@ -177,10 +172,10 @@ def consultation_candidates(
 
     Every candidate of the current version is tied on the latest ``created_at`` (the
     current version has it), so any one of them is a right answer; the aggregate in
-    :func:`pick_max_per_key` chooses one deterministically. Joins on NULL keys are
-    skipped (the rows are unioned back) and the department lookup is broadcast after a
-    size check. The two joins on shared keys (member card, account code) can be
-    skewed by a clinic pool card; adaptive execution splits those partitions.
+    :func:`pick_max_per_key` chooses one deterministically. NULL join keys are
+    spread over many reducers (:func:`spread_join`) and the department lookup is
+    broadcast after a size check. The joins on shared keys (member card, account code)
+    are skewed by a clinic pool card; adaptive execution splits those partitions.
     """
     cur = with_payload_fields(current_version(consultation))
     om = order_map.where(F.col("consultation_id").isNotNull()).select(
@@ -188,17 +183,9 @@ def consultation_candidates(
     )
     c = cur.join(om, cur["id"] == om["__om_cid"], "left")
     mo = med_order.select(F.col("id").alias("__mo_id"), F.col("order_status"))
-    c_has = c.where(F.col("__om_order").isNotNull())
-    c = c_has.join(mo, c_has["__om_order"] == mo["__mo_id"], "left").unionByName(
-        c.where(F.col("__om_order").isNull()), allowMissingColumns=True
-    )
-    dim = member_dim.select(
-        F.col("member_code").alias("__dim_code"), "payor_code", "payor_name", "corporate_name"
-    )
-    c_mc = c.where(F.col("__member_code").isNotNull())
-    c = c_mc.join(dim, c_mc["__member_code"] == dim["__dim_code"], "left").unionByName(
-        c.where(F.col("__member_code").isNull()), allowMissingColumns=True
-    )
+    c = spread_join(c, mo, [("__om_order", "__mo_id")])
+    dim = member_dim.select(F.col("member_code").alias("__dim_code"), "payor_code", "payor_name", "corporate_name")
+    c = spread_join(c, dim, [("__member_code", "__dim_code")])
     dept = bounded_broadcast(
         department.select(F.col("id").alias("__dept_id"), F.col("name").alias("doctor_dpt_name")),
         LOOKUP_MAX_ROWS["department"],
@@ -239,9 +226,17 @@ def consultation_facts(
     profiles: DataFrame,
     prescription: DataFrame,
     ledger: DataFrame,
+    materialize=None,
 ) -> DataFrame:
-    """The ``consult_and_order`` table: one row per consultation id."""
+    """The ``consult_and_order`` table: one row per consultation id.
+
+    The enriched rows feed three consumers (the facts themselves, first-visit
+    statistics and the funnel); ``materialize`` (e.g. a checkpoint) lets them share
+    one computation of the joins instead of repeating them.
+    """
     base = consultation_candidates(consultation, order_map, med_order, member_dim, department, profiles)
+    if materialize is not None:
+        base = materialize(base)
     first = first_transaction(base)
     funnel = conversion_funnel(base, order_map, prescription, ledger)
     # Plain equality, as in the published table: consultations without a profile get no statistics.

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Buckets over which rows with a NULL join key are spread (they never match anyway).
+NULL_KEY_BUCKETS = 1024
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
@@ -20,24 +23,39 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def left_join_present_keys(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]] | Column, keys: Sequence[str]) -> DataFrame:
-    """Left join that sends rows with a NULL key around the join instead of through it.
-
-    A NULL key never matches, yet a sort-merge join still hashes all NULL keys to one
-    reducer. Splitting them off keeps that reducer from becoming a hot spot when many
-    rows lack the key. ``keys`` are the left-side key columns.
-    """
-    has_key = F.lit(True)
+def _null_salt(df: DataFrame, keys: Sequence[str], buckets: int) -> Column:
+    any_null = F.lit(False)
     for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    present = left.where(has_key)
-    missing = left.where(~has_key)
-    if isinstance(on, Column):
-        cond = on
+        any_null = any_null | F.col(k).isNull()
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return F.when(any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    how: str = "left",
+    buckets: int = NULL_KEY_BUCKETS,
+) -> DataFrame:
+    """Equi-join on ``pairs`` (left column, right column) that spreads NULL keys.
+
+    NULL keys never match, yet a shuffle join hashes all of them to one reducer, so a
+    table where many rows lack the key would load one task with all of them. Rows
+    with a NULL key get a deterministic salt (a hash of the row) as an extra join key,
+    non-NULL keys get salt 0 on both sides, so matches are exactly those of the plain
+    join while the unmatched NULL-key rows spread over ``buckets`` reducers. For a full
+    join both sides are salted. Column names of the two sides must not clash.
+    """
+    lkeys = [lk for lk, _ in pairs]
+    rkeys = [rk for _, rk in pairs]
+    lsalt, rsalt = "__lsalt", "__rsalt"
+    l2 = left.withColumn(lsalt, _null_salt(left, lkeys, buckets))
+    if how in ("full", "full_outer", "outer"):
+        r2 = right.withColumn(rsalt, _null_salt(right, rkeys, buckets))
     else:
-        cond = None
-        for lk, rk in on:
-            term = present[lk] == right[rk]
-            cond = term if cond is None else cond & term
-    joined = present.join(right, cond, "left")
-    return joined.unionByName(missing, allowMissingColumns=True)
+        r2 = right.withColumn(rsalt, F.lit(0).cast("int"))
+    cond = l2[lsalt] == r2[rsalt]
+    for lk, rk in pairs:
+        cond = cond & (l2[lk] == r2[rk])
+    return l2.join(r2, cond, how).drop(lsalt, rsalt)

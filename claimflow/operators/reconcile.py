@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import round_to_long, utc_date
+from claimflow.operators.joins import spread_join
 
 # Rows ingested strictly before this date carry trustworthy legacy ids.
 MIGRATION_CUTOFF = dt.date(2024, 2, 10)
@@ -73,16 +74,13 @@ def legacy_id_map(consultation: DataFrame, cutoff: dt.date = MIGRATION_CUTOFF) -
 def remap_ids(feed: DataFrame, id_map: DataFrame, own_id: str, old_id: str) -> DataFrame:
     """Add ``resolved_id``: the mapped id for a known legacy id, else the own id rounded.
 
-    A legacy id on several new ids multiplies the row, as a join does. Rows without a
-    legacy id bypass the join (see ``left_join_present_keys``) so that the NULL keys of
-    most modern rows do not all land on one reducer.
+    A legacy id on several new ids multiplies the row, as a join does. Most modern
+    rows have no legacy id; :func:`spread_join` keeps those NULL keys from all landing
+    on one reducer.
     """
     mapping = id_map.select(F.col("old_consult_id").alias("__old"), F.col("consultation_id").alias("__mapped"))
-    with_old = feed.where(F.col(old_id).isNotNull())
-    without_old = feed.where(F.col(old_id).isNull())
-    joined = with_old.join(mapping, with_old[old_id] == mapping["__old"], "left").drop("__old")
-    both = joined.unionByName(without_old.withColumn("__mapped", F.lit(None).cast("bigint")))
-    return both.withColumn("resolved_id", F.coalesce(F.col("__mapped"), round_to_long(F.col(own_id)))).drop("__mapped")
+    joined = spread_join(feed, mapping, [(old_id, "__old")], "left").drop("__old")
+    return joined.withColumn("resolved_id", F.coalesce(F.col("__mapped"), round_to_long(F.col(own_id)))).drop("__mapped")
 
 
 def discharge_remapped(discharge_feed: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -108,8 +106,8 @@ def reconcile_claims(discharges: DataFrame, invoices: DataFrame) -> DataFrame:
 
     The invoice wins for the diagnosis text and the corporate name; the ledger date is
     the invoice's UTC date, else the discharge consultation date's. Both sides pair
-    many-to-many. NULL ids never match, so those rows skip the join and are appended
-    as one-sided rows; this also keeps them off a single reducer.
+    many-to-many. NULL ids never match; :func:`spread_join` spreads them over many
+    reducers instead of one.
     """
     d = discharges.select(
         F.col("consultation_id").alias("__did"),
@@ -121,10 +119,7 @@ def reconcile_claims(discharges: DataFrame, invoices: DataFrame) -> DataFrame:
         *[c for c in INVOICE_REMAPPED_COLUMNS if c not in ("consultation_id", "old_consult_id", "icdx")],
         F.col("icdx").alias("__i_icdx"),
     )
-    d_keyed, d_null = d.where(F.col("__did").isNotNull()), d.where(F.col("__did").isNull())
-    i_keyed, i_null = i.where(F.col("__iid").isNotNull()), i.where(F.col("__iid").isNull())
-    paired = d_keyed.join(i_keyed, d_keyed["__did"] == i_keyed["__iid"], "full")
-    both = paired.unionByName(d_null, allowMissingColumns=True).unionByName(i_null, allowMissingColumns=True)
+    both = spread_join(d, i, [("__did", "__iid")], "full")
     ledger = both.select(
         F.coalesce("__did", "__iid").alias("consultation_id"),
         utc_date(F.coalesce("invoice_date", "consultation_date")).alias("invoice_date"),

@@ -68,6 +68,7 @@ class Warehouse:
                 self.src.profiles,
                 self.src.prescription,
                 self.ledger,
+                materialize=self._materialize,
             )
         )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import round_to_long
 from claimflow.operators import codes, consultations, fraud, quality, reconcile, reporting
+from claimflow.plans.pipeline import materialize
 from claimflow.session import shared_dir
 from claimflow.sources.store import TableStore
 from claimflow.sources.tables import Sources
@@ -56,7 +57,7 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None, sto
         FACTS,
         lambda: consultations.consultation_facts(
             src.consultation, src.consult_order_map, src.med_order, member_dim, src.department, src.profiles,
-            src.prescription, ledger,
+            src.prescription, ledger, materialize=materialize,
         ),
     )
     if stop_after == FACTS:

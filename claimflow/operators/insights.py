@@ -118,6 +118,21 @@ def diagnosis_code_frequency(codes: DataFrame) -> DataFrame:
     return c.groupBy("icdx").agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("consultation_id").alias("consultations"))
 
 
+def diagnosis_cooccurrence(codes: DataFrame) -> DataFrame:
+    """Unordered pairs of distinct codes recorded on the same consultation, with counts.
+
+    Codes are made distinct per consultation before pairing, so a consultation with
+    many ledger rows contributes each of its pairs once. The pairing is an inner
+    self-join on ``consultation_id`` (a sparse incidence-matrix product); adaptive
+    execution splits the partitions of consultations with unusually many codes.
+    """
+    sets = codes.where(F.col("icdx").isNotNull() & F.col("consultation_id").isNotNull()).select("consultation_id", "icdx").distinct()
+    a = sets.select("consultation_id", F.col("icdx").alias("code_a"))
+    b = sets.select("consultation_id", F.col("icdx").alias("code_b"))
+    pairs = a.join(b, "consultation_id").where(F.col("code_a") < F.col("code_b"))
+    return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("consultations"))
+
+
 def nonstandard_codes(codes: DataFrame) -> DataFrame:
     c = codes.where(F.col("icdx").isNotNull() & ~F.regexp_like("icdx", F.lit(STANDARD_CODE_PATTERN)))
     return c.groupBy("icdx").agg(F.count(F.lit(1)).alias("occurrences"))

@@ -218,6 +218,11 @@ def diagnosis_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.diagnosis_code_frequency(Warehouse(spark, data_dir).codes)
 
 
+def diagnosis_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of cleaned codes recorded together on a consultation, with consultation counts."""
+    return insights.diagnosis_cooccurrence(Warehouse(spark, data_dir).codes)
+
+
 def nonstandard_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned codes that do not look like ICD-10 codes."""
     return insights.nonstandard_codes(Warehouse(spark, data_dir).codes)

@@ -52,6 +52,13 @@ def invoice_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.invoice_status(spark, stream, f"{root}/status", f"{root}/_checkpoint")
 
 
+def claims_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims ledger maintained from the consultation table and both feeds read as streams."""
+    root = _folder(spark, "claims_ledger")
+    streams = [sj.table_stream(spark, data_dir, name, SCHEMAS[name]) for name in ("consultation", "discharge_feed", "invoice_feed")]
+    return sj.claims_ledger_stream(spark, *streams, f"{root}/out", f"{root}/_checkpoint")
+
+
 def diagnosis_codes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis codes cleaned row by row from the claims ledger read as a stream."""
     root = _folder(spark, "diagnosis_codes")
@@ -84,6 +91,7 @@ __all__ = [
     "consultation_stream_upsert",
     "hourly_consultation_counts_stream",
     "invoice_status_stream",
+    "claims_ledger_stream",
     "diagnosis_codes_stream",
     "same_day_visits_stream",
     "fraud_flags_stream",

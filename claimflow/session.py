@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs assume. Timestamps are instants shown in UTC; local time is an
@@ -39,12 +41,16 @@ def apply_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write below this folder, which the cluster
-    must place on shared storage. It is read from the session and never invented here.
+    Jobs that cut lineage or keep state write below this folder, which a cluster must
+    place on shared storage; it is read from the session. Only a single-machine session
+    (a ``local`` master) without one gets a private folder of its own, since all its
+    tasks share that machine's disk. A cluster session without one is an error.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="claimflow-"))
+        value = sc.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return value.rstrip("/")

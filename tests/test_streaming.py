@@ -100,3 +100,123 @@ def test_ledger_stream_in_parts_with_restarts(spark, odd_dir, tmp_path):
         assert got == rows(batch_ledger(spark, root))
     full = rows(reconcile.claims_ledger(src.consultation, src.discharge_feed, src.invoice_feed))
     assert got == full and sum(full.values()) > 0
+
+
+# -- the other streaming jobs: parts arrive out of order, with a restart after each ----------
+STEPS = (2, 0, 1)
+
+
+def hashed_parts(df, parts=3):
+    return [df.where(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) == k) for k in range(parts)]
+
+
+def arrive_in_steps(spark, root, frame, run, batch):
+    """Drop ``frame``'s parts one at a time; after each, the stream equals ``batch`` over the rows so far."""
+    parts = hashed_parts(frame)
+    folder = os.path.join(root, "in")
+    drop_file(spark, frame.limit(0), folder, "empty")
+    arrived = []
+    for k in STEPS:
+        drop_file(spark, parts[k], folder, f"part{k}")
+        arrived.append(parts[k])
+        so_far = arrived[0]
+        for p in arrived[1:]:
+            so_far = so_far.unionByName(p)
+        stream = sj.table_stream(spark, folder, "", frame.schema, files_per_batch=1)
+        got = rows(run(stream))
+        want = rows(batch(so_far))
+        assert got == want
+    assert sum(want.values()) > 0
+
+
+def test_consultation_upsert_stream(spark, odd_dir, tmp_path):
+    from claimflow.operators import consultations
+
+    root = str(tmp_path)
+
+    def run(stream):
+        log = sj.consultation_upsert(spark, stream, os.path.join(root, "out"), os.path.join(root, "_checkpoint"))
+        return sj.current_consultations(log)
+
+    arrive_in_steps(spark, root, Sources(spark, odd_dir).consultation, run, consultations.current_version)
+
+
+def test_hourly_counts_stream(spark, odd_dir, tmp_path):
+    from claimflow.functions import local_time
+    from claimflow.operators import consultations
+
+    root = str(tmp_path)
+
+    def run(stream):
+        return sj.hourly_counts(spark, stream, os.path.join(root, "out"), os.path.join(root, "_checkpoint"))
+
+    def batch(rows_so_far):
+        cur = consultations.current_version(rows_so_far)
+        hour = F.date_trunc("hour", local_time("created_at")).alias("hour")
+        return cur.groupBy(hour, "department_id").agg(F.count(F.lit(1)).alias("consultations"))
+
+    arrive_in_steps(spark, root, Sources(spark, odd_dir).consultation, run, batch)
+
+
+def test_invoice_status_stream(spark, odd_dir, tmp_path):
+    root = str(tmp_path)
+
+    def run(stream):
+        return sj.invoice_status(spark, stream, os.path.join(root, "out"), os.path.join(root, "_checkpoint"))
+
+    def batch(rows_so_far):
+        best = rows_so_far.where(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(
+            F.max(F.struct("date", "final_status", "invoice")).alias("b")
+        )
+        return best.select("claim_id", "b.date", "b.final_status", "b.invoice")
+
+    arrive_in_steps(spark, root, Sources(spark, odd_dir).invoice_feed, run, batch)
+
+
+def test_diagnosis_codes_stream(spark, odd_dir, tmp_path):
+    from claimflow.operators import codes
+    from claimflow.plans import jobs
+
+    root = str(tmp_path)
+    ledger = jobs.claims_ledger(spark, odd_dir).select("consultation_id", "icdx")
+
+    def run(stream):
+        out = os.path.join(root, "out")
+        sj.diagnosis_codes_stream(stream, out, os.path.join(root, "_checkpoint"))
+        return spark.read.parquet(out)
+
+    arrive_in_steps(spark, root, ledger, run, codes.diagnosis_codes)
+
+
+def portal_rows(spark, data_dir):
+    from claimflow.plans.pipeline import Warehouse
+
+    return Warehouse(spark, data_dir).portal.select(*sj.PORTAL_FRAUD_COLUMNS)
+
+
+def test_same_day_alerts_stream(spark, odd_dir, tmp_path):
+    from claimflow.operators import fraud
+
+    root = str(tmp_path)
+
+    def run(stream):
+        return sj.same_day_alerts(spark, stream, os.path.join(root, "out"), os.path.join(root, "_checkpoint"))
+
+    def batch(p):
+        return fraud.same_day_visits(p).select("consultation_id", "date", "profile_id", "consult_in_a_day")
+
+    arrive_in_steps(spark, root, portal_rows(spark, odd_dir), run, batch)
+
+
+def test_fraud_flags_stream(spark, odd_dir, tmp_path):
+    from claimflow.operators import fraud
+
+    root = str(tmp_path)
+
+    def run(stream):
+        return sj.fraud_flags_stream(spark, stream, os.path.join(root, "out"), os.path.join(root, "_checkpoint"))
+
+    def batch(p):
+        return fraud.merge_fraud_flags(fraud.repeat_diagnosis_flag(p), fraud.repeat_prescription_flag(p), fraud.same_day_visits(p))
+
+    arrive_in_steps(spark, root, portal_rows(spark, odd_dir), run, batch)

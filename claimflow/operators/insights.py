@@ -47,11 +47,17 @@ def funnel_rates_by_insurer(master: DataFrame) -> DataFrame:
 
 
 def fraud_flag_rates_by_insurer(master: DataFrame) -> DataFrame:
+    return fraud_flag_rates(master, "insurer_name")
+
+
+def fraud_flag_rates(master: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` value (NULL a group): consultations and how many carry each fraud flag."""
+
     def one(c):
         return F.sum(F.coalesce((F.col(c) == 1), F.lit(False)).cast("long"))
 
     anyf = (F.col("is_consult_in_a_day") == 1) | (F.col("multiple_prescription_order") == 1) | (F.col("multiple_icdx") == 1)
-    return master.groupBy("insurer_name").agg(
+    return master.groupBy(key).agg(
         F.count(F.lit(1)).alias("consultations"),
         one("is_consult_in_a_day").alias("same_day"),
         one("multiple_prescription_order").alias("repeat_rx"),
@@ -112,6 +118,32 @@ def invoice_lag_by_insurer(invoices: DataFrame, current: DataFrame) -> DataFrame
     )
 
 
+def rejection_rates(invoices: DataFrame) -> DataFrame:
+    """Invoice outcomes per insurer and invoice month, with the rejected share of decided ones.
+
+    Insurer is the upper-cased trimmed insurer name and month the first day of the
+    invoice's UTC month (NULL names and dates are groups of their own). Statuses are
+    compared upper-cased and trimmed; an invoice is decided when it is approved,
+    partially approved or rejected. The rate is NULL for a group with none decided.
+    """
+    status = upper_trim("final_status")
+
+    def count_of(value):
+        return F.sum((status == value).cast("long"))
+
+    agg = invoices.groupBy(
+        upper_trim("insurance_name").alias("insurer"), month_start(utc_date("invoice_date")).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.coalesce(count_of("APPROVED"), F.lit(0)).alias("approved"),
+        F.coalesce(count_of("PARTIAL APPROVED"), F.lit(0)).alias("partial_approved"),
+        F.coalesce(count_of("REJECTED"), F.lit(0)).alias("rejected"),
+        F.coalesce(count_of("PENDING"), F.lit(0)).alias("pending"),
+    )
+    decided = F.col("approved") + F.col("partial_approved") + F.col("rejected")
+    return agg.withColumn("rejection_rate", F.when(decided > 0, F.col("rejected") / decided).cast("double"))
+
+
 # -- diagnosis statistics ------------------------------------------------------------------
 def diagnosis_code_frequency(codes: DataFrame) -> DataFrame:
     c = codes.where(F.col("icdx").isNotNull())

@@ -164,6 +164,16 @@ def fraud_flag_rates_by_insurer(spark: SparkSession, data_dir: str) -> DataFrame
     return insights.fraud_flag_rates_by_insurer(Warehouse(spark, data_dir).master)
 
 
+def doctor_fraud_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consultations per doctor and how many carry each fraud flag, to rank doctors for review."""
+    return insights.fraud_flag_rates(Warehouse(spark, data_dir).master, "doctor_id")
+
+
+def insurer_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice outcome counts and rejection rate per insurer and invoice month."""
+    return insights.rejection_rates(Warehouse(spark, data_dir, materialize_shared=False).invoices)
+
+
 def monthly_claims_by_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly B2B claim counts and amounts per insurer."""
     return insights.monthly_claims_by_insurer(Warehouse(spark, data_dir).master)

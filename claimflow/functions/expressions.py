@@ -77,11 +77,17 @@ def json_is_object(c: Column | str) -> Column:
 def json_scalar(c: Column | str, key: str) -> Column:
     """Text of the scalar under a top-level key; NULL for objects, arrays, missing keys and bad JSON.
 
-    Strings come back unquoted and numbers as written. When a key is repeated the first
-    occurrence wins. A value is treated as a container when its extracted text is itself
-    a JSON object or array.
+    Strings come back unquoted, integers as written and fractional numbers as their
+    decimal text. When a key is repeated the first occurrence wins. A value is treated
+    as a container when its extracted text is itself a JSON object or array.
     """
-    value = F.get_json_object(_col(c), f"$.{key}")
+    c = _col(c)
+    value = F.get_json_object(c, f"$.{key}")
+    # get_json_object prints a fractional number through a double (12345678.5 becomes
+    # 1.23456785E7); for such text the variant parse gives the number's decimal text.
+    # Only those values pay for the second parse.
+    fractional = value.rlike(r"^-?[0-9]+(\.[0-9]+)?[eE.][-+0-9]")
+    value = F.when(fractional, F.coalesce(F.try_variant_get(F.try_parse_json(c), f"$.{key}", "string"), value)).otherwise(value)
     # Only text opening like a container pays for the container test.
     opens = value.startswith("{") | value.startswith("[")
     nested = F.when(opens, F.json_object_keys(value).isNotNull() | F.json_array_length(value).isNotNull())

@@ -72,3 +72,27 @@ def test_texts_without_codes_and_feed_disagreement(spark, sf01, odd_dir):
         }
         got_dis = {r.consultation_id: (list(r.discharge_codes), list(r.invoice_codes)) for r in reports.diagnosis_feed_disagreement(spark, folder).collect()}
         assert got_dis == want_dis
+
+
+class CountingRules(dict):
+    """The repair rules, counting every token the cleaning looks up."""
+
+    def __init__(self, rules):
+        super().__init__(rules)
+        self.looked_up = Counter()
+
+    def get(self, key, default=None):
+        self.looked_up[key] += 1
+        return super().get(key, default)
+
+
+def test_repair_hits_count_step_three_tokens(spark, sf01, odd_dir):
+    from claimflow.operators.codes import REPAIR_RULES
+
+    for folder in (sf01, odd_dir):
+        rules = CountingRules(dict(REPAIR_RULES))
+        for r in jobs.claims_ledger(spark, folder).select("icdx").collect():
+            clean(r.icdx, rules=rules)
+        want = {k: (rules[k], n) for k, n in rules.looked_up.items() if k in rules}
+        got = {r.token: (r.replacement, r.hits) for r in reports.diagnosis_repair_hits(spark, folder).collect()}
+        assert got == want and want

@@ -63,16 +63,18 @@ def test_rules_are_unique_and_short():
     assert max(len(k) for k in keys) <= 10
 
 
+@pytest.mark.parametrize("pattern", [False, True], ids=["repair_list", "pattern"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_ledger_codes_match_row_model(spark, data_root, folder):
+def test_ledger_codes_match_row_model(spark, data_root, folder, pattern):
     data_dir = f"{data_root}/{folder}"
     ledger = jobs.claims_ledger(spark, data_dir).select("consultation_id", "icdx")
     texts = ledger.collect()
     expected = Counter()
     for r in texts:
-        for c in clean(r.icdx):
+        for c in clean(r.icdx, pattern=pattern):
             expected[(r.consultation_id, c)] += 1
-    got = Counter((r.consultation_id, r.icdx) for r in codes.diagnosis_codes(ledger).collect())
+    repair = codes.pattern_repair if pattern else None
+    got = Counter((r.consultation_id, r.icdx) for r in codes.diagnosis_codes(ledger, repair).collect())
     assert got == expected
     assert sum(1 for (_, c) in expected if c is None) > 0
 

@@ -74,3 +74,26 @@ def test_profile_summaries(spark, sf01):
             seg[r.consult_per_user][1] += r.max_trx
     got = {r.consult_per_user: [r.profiles, r.consultations] for r in reports.visit_frequency_segments(spark, sf01).collect()}
     assert got == dict(seg) and got
+
+
+def test_unresolved_insurer_names(spark, sf01, odd_dir):
+    from claimflow.sources.tables import Sources
+
+    for folder in (sf01, odd_dir):
+        alias = Sources(spark, folder).insurer_alias.collect()
+
+        def key(s):
+            return s.strip().lower() if s is not None else None
+
+        codes = {key(r.alias) for r in alias if r.alias_kind == "code" and key(r.alias) is not None and r.insurance_name is not None}
+        names = {key(r.insurance_name) for r in alias if r.alias_kind == "code" and r.insurance_name is not None}
+        legacy = {key(r.alias) for r in alias if r.alias_kind == "legacy_name" and key(r.alias) is not None and r.insurance_name is not None}
+        want = defaultdict(lambda: [0, 0])
+        for r in jobs.client_portal(spark, folder).collect():
+            raw = r.insurance_name
+            if raw is None or raw in codes or raw in names or raw in legacy or (r.payor_code is not None and r.payor_code in codes):
+                continue
+            want[raw][0] += 1
+            want[raw][1] += r.payor_name is None
+        got = {r.raw_name: [r.consultations, r.fallback_null] for r in reports.unresolved_insurer_names(spark, folder).collect()}
+        assert got == dict(want)

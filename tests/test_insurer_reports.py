@@ -96,4 +96,4 @@ def test_unresolved_insurer_names(spark, sf01, odd_dir):
             want[raw][0] += 1
             want[raw][1] += r.payor_name is None
         got = {r.raw_name: [r.consultations, r.fallback_null] for r in reports.unresolved_insurer_names(spark, folder).collect()}
-        assert got == dict(want)
+        assert got == dict(want) and want

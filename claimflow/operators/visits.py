@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import literal_split, success_status, trim_ws, utc_date
-from claimflow.session import ensure_checkpoint_dir
+from claimflow.operators.graph import connected_components
 
 EPISODE_GAP_HOURS = 168
 BURST_SPAN_DAYS = 7
@@ -110,48 +110,6 @@ def shared_card_profiles(current: DataFrame, member_code: Column, min_profiles:
     return per.where(F.col("profiles") >= min_profiles)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of an undirected graph given as ``(u, v)`` string node pairs.
-
-    Alternates the large-star and small-star contractions (Kiveris et al., 2014):
-    every step is a per-node ``min`` aggregate and a join back, so a node with a huge
-    degree (a shared card) is combined map-side and never gathered in one task. Each
-    round is checkpointed to keep the plan short. Returns ``(node, component)`` where
-    ``component`` is the smallest node of the component.
-    """
-    e = edges.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    e = _checkpoint(e)
-    for _ in range(max_rounds):
-        # Large star: connect every larger neighbour of u to the smallest node around u.
-        sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        mins = sym.groupBy("u").agg(F.min("v").alias("mn")).withColumn("m", F.least("u", "mn"))
-        large = sym.join(mins.select("u", "m"), "u").where(F.col("v") > F.col("u")).select(
-            F.col("v").alias("a"), F.col("m").alias("b")
-        )
-        # Small star: connect u and its smaller neighbours to the smallest of them.
-        o = large.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(F.col("u") != F.col("v")).distinct()
-        mins2 = o.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            o.join(mins2, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-            .unionByName(mins2.select(F.col("u").alias("a"), F.col("m").alias("b")))
-            .where(F.col("a") != F.col("b"))
-        )
-        new = _checkpoint(small.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct())
-        changed = new.exceptAll(e).limit(1).count() + e.exceptAll(new).limit(1).count()
-        e = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return sym.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("component"))
-
-
 def shared_card_rings(current: DataFrame, member_code: Column) -> DataFrame:
     """Profiles linked, directly or through others, by a shared member card or user account.
 

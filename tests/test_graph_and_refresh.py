@@ -30,7 +30,7 @@ def test_connected_components_of_a_made_up_graph(spark):
     star = [("hub", f"leaf{i:02d}") for i in range(30)]
     edges = chain[::-1] + star + [("x", "y"), ("solo", "solo")]
     df = spark.createDataFrame(edges, "u string, v string")
-    got = {r.node: r.component for r in visits.connected_components(df).collect()}
+    got = {r.node: r.component for r in graph.connected_components(df).collect()}
     want = union_find_components([e for e in edges if e[0] != e[1]])
     assert got == want
 

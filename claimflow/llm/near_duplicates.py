@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from claimflow.llm.tokens import WORD, grams, hashed_words, mix
-from claimflow.operators.graph import checkpointed, connected_components
+from claimflow.operators.graph import checkpointed, connected_components, tasks_for
 
 SHINGLE_WORDS = 5
 # Documents are linked when 100 * |A and B| >= SIMILARITY_PERCENT * |A or B|.
@@ -130,6 +130,7 @@ def _components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     spread = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("bucket")
     entries = checkpointed(spread.join(shared, "bucket").withColumn("component", F.col("node")))
+    entries = entries.coalesce(tasks_for(entries.count()))
     wanted = nodes.select("node", "row_key").join(entries.select("node").distinct(), "node", "left_semi")
     rows = docs.select(_row_key().alias("row_key"), "text").join(wanted, "row_key")
     texts = checkpointed(rows.groupBy("node").agg(F.any_value("text").alias("text")))
@@ -154,7 +155,7 @@ def _components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         entries = checkpointed(moved.join(apart.where("open > 0").select("bucket"), "bucket"))
         before = still_open
         size, still_open = entries.count(), apart.agg(F.coalesce(F.sum("open"), F.lit(0.0))).first()[0]
-        probe += 1
+        entries, probe = entries.coalesce(tasks_for(size)), probe + 1
         if still_open <= OPEN_PAIRS_PER_ENTRY * size or still_open > before / 2:
             break
 

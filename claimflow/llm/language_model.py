@@ -26,7 +26,7 @@ from claimflow.llm.tokens import Words, hashed_words, mix
 from claimflow.session import shared_dir
 
 # Text that one part of the model is counted from; bounds the memory of a task.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 # Word pairs gathered in a task before they are counted and sent on.
 PAIRS_AT_ONCE = 2_000_000
 

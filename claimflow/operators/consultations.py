@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import json_scalar, success_status
-from claimflow.operators.joins import bounded_broadcast, spread_join
+from claimflow.operators.joins import spread_join
 from claimflow.operators.relational import pick_max_per_key
-from claimflow.sources.tables import LOOKUP_MAX_ROWS, SCHEMAS
+from claimflow.sources.tables import SCHEMAS
 
 CONSULTATION_COLUMNS = [f.name for f in SCHEMAS["consultation"].fields]
 
@@ -46,8 +46,7 @@ def current_version(consultation: DataFrame) -> DataFrame:
 
 def member_payor_dimension(plan_member: DataFrame, assigned_plan: DataFrame, organization: DataFrame) -> DataFrame:
     """Member cards flattened with their plan's payor and corporate names (distinct rows)."""
-    plan = bounded_broadcast(assigned_plan, LOOKUP_MAX_ROWS["assigned_plan"])
-    org = bounded_broadcast(organization.select("id", "name", "payor_code"), LOOKUP_MAX_ROWS["organization"])
+    plan, org = assigned_plan, organization.select("id", "name", "payor_code")
     payor = org.select(F.col("id").alias("__pid"), F.col("payor_code"), F.col("name").alias("payor_name"))
     corp = org.select(F.col("id").alias("__cid"), F.col("name").alias("corporate_name"))
     m = plan_member.join(plan, plan_member["assigned_plan_id"] == plan["id"], "left")
@@ -186,10 +185,7 @@ def consultation_candidates(
     c = spread_join(c, mo, [("__om_order", "__mo_id")])
     dim = member_dim.select(F.col("member_code").alias("__dim_code"), "payor_code", "payor_name", "corporate_name")
     c = spread_join(c, dim, [("__member_code", "__dim_code")])
-    dept = bounded_broadcast(
-        department.select(F.col("id").alias("__dept_id"), F.col("name").alias("doctor_dpt_name")),
-        LOOKUP_MAX_ROWS["department"],
-    )
+    dept = department.select(F.col("id").alias("__dept_id"), F.col("name").alias("doctor_dpt_name"))
     c = c.join(dept, c["department_id"] == dept["__dept_id"], "left")
     c = resolve_patient_identity(c, profiles)
     cand = c.select(

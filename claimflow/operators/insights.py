@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions import success_status, upper_trim, utc_date
-from claimflow.operators.joins import bounded_broadcast
 
 # Codes are standard when they look like ICD-10: a capital letter, two digits, then
 # up to three letters or digits (dots are already removed by cleaning).
@@ -17,8 +16,6 @@ AUDIT_RATE = 0.02
 AUDIT_SMALL_STRATUM = 50
 AUDIT_SEED = 20240210
 
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 TOP_CODES = 10
@@ -228,28 +225,15 @@ def repair_hits(tokens: DataFrame, rules: DataFrame) -> DataFrame:
 
 # -- sketches and sampling -----------------------------------------------------------------
 def approx_distinct_patients(master: DataFrame) -> DataFrame:
-    """Distinct profiles per insurer and month: HyperLogLog, exact for small groups.
+    """Distinct profiles per insurer and month.
 
-    Each group gets an HLL estimate (1% relative standard deviation). Groups estimated
-    under ``EXACT_BELOW`` are recounted exactly: their (group, profile) pairs are few by
-    construction, so the exact pass costs little, and small counts come out exact.
+    Counted over the distinct (insurer, month, profile) rows, which combine before the
+    shuffle, so counts are exact whatever a group's size.
     """
     rows = master.where(F.col("profile_id").isNotNull()).select(
         "insurer_name", month_start(F.col("invoice_date")).alias("month"), "profile_id"
     )
-    keys = ["insurer_name", "month"]
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("profile_id", DISTINCT_RSD).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select(*keys)
-    exact = (
-        rows.join(small, [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    j = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        est["insurer_name"], est["month"], F.coalesce(exact["exact"], est["est"]).cast("bigint").alias("patients")
-    )
-    return j
+    return rows.distinct().groupBy("insurer_name", "month").agg(F.count(F.lit(1)).alias("patients"))
 
 
 def approx_claim_quantiles(master: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Join helpers that keep large joins shuffle-friendly and small ones broadcast-safe."""
+"""Join helpers for keys that many rows lack."""
 
 from __future__ import annotations
 
@@ -11,18 +11,6 @@ from pyspark.sql import functions as F
 NULL_KEY_BUCKETS = 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the lookups it
-    is meant for. A table over the bound is returned unchanged and the optimizer
-    chooses a shuffle join (adaptive execution may still broadcast it if it is small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _null_salt(df: DataFrame, keys: Sequence[str], buckets: int) -> Column:
     any_null = F.lit(False)
     for k in keys:
@@ -54,7 +42,8 @@ def spread_join(
     if how in ("full", "full_outer", "outer"):
         r2 = right.withColumn(rsalt, _null_salt(right, rkeys, buckets))
     else:
-        r2 = right.withColumn(rsalt, F.lit(0).cast("int"))
+        # Always 0, but not a constant: the optimiser would fold that and drop the salt from the keys.
+        r2 = right.withColumn(rsalt, F.pmod(F.xxhash64(*rkeys), F.lit(1)).cast("int"))
     cond = l2[lsalt] == r2[rsalt]
     for lk, rk in pairs:
         cond = cond & (l2[lk] == r2[rk])

@@ -1,6 +1,6 @@
 """Reporting: latest claim per consultation, diagnosis roll-up, claim measures, insurer names.
 
-The client portal table (``client_portal``) has one row per consultation: the facts,
+The portal table (``reporting_rows``) has one row per consultation: the facts,
 the ledger row with the latest invoice date, every diagnosis text of the consultation's
 claims, the claim amount and effective invoice date, and a canonical insurer name.
 """
@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import local_time, lower_trim, upper_trim, utc_date
-from claimflow.operators.joins import bounded_broadcast
 from claimflow.operators.reconcile import LEDGER_COLUMNS
-from claimflow.sources.tables import LOOKUP_MAX_ROWS
 
 # Effective invoice dates before this floor are data-entry artefacts (e.g. 1970-01-01)
 # and are replaced by the local creation date.
@@ -98,7 +96,6 @@ def insurer_lookups(insurer_alias: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     Keys are lower-cased and trimmed. A key with several canonical names keeps the
     smallest, so joins never multiply rows. All three are broadcast after a size check.
     """
-    bound = LOOKUP_MAX_ROWS["insurer_alias"]
     a = insurer_alias.select("alias_kind", lower_trim("alias").alias("key"), "insurance_name")
     codes = (
         a.where((F.col("alias_kind") == "code") & F.col("key").isNotNull())
@@ -118,7 +115,7 @@ def insurer_lookups(insurer_alias: DataFrame) -> tuple[DataFrame, DataFrame, Dat
         .agg(F.min("insurance_name").alias("name"))
         .where(F.col("name").isNotNull())
     )
-    return bounded_broadcast(codes, bound), bounded_broadcast(names, bound), bounded_broadcast(legacy, bound)
+    return codes, names, legacy
 
 
 def resolve_insurer(df: DataFrame, insurer_alias: DataFrame, raw_col: str = "insurance_name", payor_code_col: str = "payor_code", payor_name_col: str = "payor_name") -> DataFrame:
@@ -153,8 +150,8 @@ def resolve_insurer(df: DataFrame, insurer_alias: DataFrame, raw_col: str = "ins
     )
 
 
-def client_portal(facts: DataFrame, ledger: DataFrame, insurer_alias: DataFrame) -> DataFrame:
-    """The ``client_portal`` table: one row per consultation of ``facts``."""
+def reporting_rows(facts: DataFrame, ledger: DataFrame, insurer_alias: DataFrame) -> DataFrame:
+    """The ``reporting_rows`` table: one row per consultation of ``facts``."""
     roll = claim_rollup(ledger)
     f = facts.withColumnRenamed("payor_name", "payor_name_member").withColumnRenamed(
         "corporate_name", "corporate_name_member"

@@ -91,8 +91,8 @@ def collect_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.collect_diagnoses(Warehouse(spark, data_dir, materialize_shared=False).ledger)
 
 
-def client_portal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client portal table: facts, latest claim, measures and canonical insurer."""
+def reporting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that reports read: facts, latest claim, measures and canonical insurer."""
     return Warehouse(spark, data_dir).portal
 
 

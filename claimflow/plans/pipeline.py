@@ -74,7 +74,7 @@ class Warehouse:
 
     @cached_property
     def portal(self) -> DataFrame:
-        return self._materialize(reporting.client_portal(self.facts, self.ledger, self.src.insurer_alias))
+        return self._materialize(reporting.reporting_rows(self.facts, self.ledger, self.src.insurer_alias))
 
     @cached_property
     def repeat_diagnosis(self) -> DataFrame:

@@ -23,7 +23,7 @@ from claimflow.sources.tables import Sources
 
 LEDGER = "discharge_and_invoice"
 FACTS = "consult_and_order"
-PORTAL = "client_portal"
+PORTAL = "reporting_rows"
 FLAGS = "fraud_flagging"
 MASTER = "transaction_master"
 CODES = "icdx"
@@ -62,7 +62,7 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None, sto
     )
     if stop_after == FACTS:
         return store
-    portal = stage(PORTAL, lambda: reporting.client_portal(facts, ledger, src.insurer_alias))
+    portal = stage(PORTAL, lambda: reporting.reporting_rows(facts, ledger, src.insurer_alias))
     if stop_after == PORTAL:
         return store
     flags = stage(

@@ -18,18 +18,14 @@ from claimflow.session import shared_dir
 from claimflow.sources.tables import SCHEMAS
 from claimflow.streaming import jobs as sj
 
-DERIVED_FILES = 4
+# Files of a derived table that one micro-batch takes.
+FILES_PER_BATCH = 64
 
 
 def _folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/claimflow/streams/{name}/{uuid.uuid4().hex}"
 
 
-def _write_parts(df: DataFrame, path: str, parts: int = DERIVED_FILES) -> str:
-    df.repartition(parts).write.parquet(path)
-    return path
-
-
 def consultation_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row per consultation id, maintained from the consultation table read as a stream."""
     root = _folder(spark, "consultation_upsert")
@@ -63,16 +59,16 @@ def diagnosis_codes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis codes cleaned row by row from the claims ledger read as a stream."""
     root = _folder(spark, "diagnosis_codes")
     ledger = Warehouse(spark, data_dir, materialize_shared=False).ledger.select("consultation_id", "icdx")
-    src = _write_parts(ledger, f"{root}/ledger")
-    stream = sj.table_stream(spark, src, "", ledger.schema, files_per_batch=1)
+    ledger.write.parquet(f"{root}/ledger.parquet")
+    stream = sj.table_stream(spark, root, "ledger", ledger.schema, FILES_PER_BATCH)
     sj.diagnosis_codes_stream(stream, f"{root}/icdx", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/icdx")
 
 
 def _portal_stream(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     portal = Warehouse(spark, data_dir).portal.select(*sj.PORTAL_FRAUD_COLUMNS)
-    src = _write_parts(portal, f"{root}/portal")
-    return sj.table_stream(spark, src, "", sj.PORTAL_FRAUD_SCHEMA, files_per_batch=1)
+    portal.write.parquet(f"{root}/portal.parquet")
+    return sj.table_stream(spark, root, "portal", sj.PORTAL_FRAUD_SCHEMA, FILES_PER_BATCH)
 
 
 def same_day_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,15 +81,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "prescription": _schema(("id", T.LongType()), ("consult_id", T.LongType())),
 }
 
-# Lookup tables whose size is fixed by the business (a few hundred rows at most). Only
-# these may be broadcast, and only after the row-count check in ``operators.joins``.
-LOOKUP_MAX_ROWS = {
-    "department": 10_000,
-    "organization": 100_000,
-    "insurer_alias": 100_000,
-    "assigned_plan": 1_000_000,
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -89,7 +89,7 @@ def test_unresolved_insurer_names(spark, sf01, odd_dir):
         names = {key(r.insurance_name) for r in alias if r.alias_kind == "code" and r.insurance_name is not None}
         legacy = {key(r.alias) for r in alias if r.alias_kind == "legacy_name" and key(r.alias) is not None and r.insurance_name is not None}
         want = defaultdict(lambda: [0, 0])
-        for r in jobs.client_portal(spark, folder).collect():
+        for r in jobs.reporting_rows(spark, folder).collect():
             raw = r.insurance_name
             if raw is None or raw in codes or raw in names or raw in legacy or (r.payor_code is not None and r.payor_code in codes):
                 continue

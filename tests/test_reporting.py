@@ -74,7 +74,7 @@ def test_insurer_tiers_in_order(spark):
 
 
 def test_portal_shape_and_invariants(spark, sf01):
-    portal = jobs.client_portal(spark, sf01)
+    portal = jobs.reporting_rows(spark, sf01)
     assert portal.columns == R.PORTAL_COLUMNS and len(portal.columns) == 50
     n, ids, nulls = portal.agg(
         F.count(F.lit(1)), F.countDistinct("consultation_id"), F.count(F.when(F.col("claim_amount_new").isNull(), 1))

@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from claimflow.operators import reconcile
-from claimflow.sources.tables import SCHEMAS, Sources
+from claimflow.plans import streams
+from claimflow.sources.tables import SCHEMAS, Sources, read_table
 from claimflow.streaming import jobs as sj
 
 FEEDS = ("consultation", "discharge_feed", "invoice_feed")
@@ -25,12 +26,12 @@ def drop_file(spark, df, folder, name):
 
 
 def run_ledger_stream(spark, root):
-    streams = [sj.table_stream(spark, os.path.join(root, "in", n), "", SCHEMAS[n], files_per_batch=1) for n in FEEDS]
+    streams = [sj.table_stream(spark, os.path.join(root, "in"), n, SCHEMAS[n], files_per_batch=1) for n in FEEDS]
     return sj.claims_ledger_stream(spark, *streams, os.path.join(root, "out"), os.path.join(root, "_checkpoint"))
 
 
 def batch_ledger(spark, root):
-    t = {n: spark.read.schema(SCHEMAS[n]).parquet(os.path.join(root, "in", n)) for n in FEEDS}
+    t = {n: spark.read.schema(SCHEMAS[n]).parquet(os.path.join(root, "in", f"{n}.parquet")) for n in FEEDS}
     return reconcile.claims_ledger(t["consultation"], t["discharge_feed"], t["invoice_feed"])
 
 
@@ -40,7 +41,7 @@ def rows(df):
 
 def seed_empty(spark, root):
     for n in FEEDS:
-        drop_file(spark, spark.createDataFrame([], SCHEMAS[n]), os.path.join(root, "in", n), "empty")
+        drop_file(spark, spark.createDataFrame([], SCHEMAS[n]), os.path.join(root, "in", f"{n}.parquet"), "empty")
 
 
 def test_ledger_stream_replaces_one_sided_rows(spark, tmp_path):
@@ -55,7 +56,7 @@ def test_ledger_stream_replaces_one_sided_rows(spark, tmp_path):
          (None, None, t, "C9", "INS", "CORP", None, None, None, None, "INV9", "REJECTED", None)],
         SCHEMAS["invoice_feed"],
     )
-    drop_file(spark, invoice, os.path.join(root, "in", "invoice_feed"), "i1")
+    drop_file(spark, invoice, os.path.join(root, "in", "invoice_feed.parquet"), "i1")
     first = rows(run_ledger_stream(spark, root))
     assert first == rows(batch_ledger(spark, root))
     assert sum(first.values()) == 2
@@ -63,7 +64,7 @@ def test_ledger_stream_replaces_one_sided_rows(spark, tmp_path):
     discharge = spark.createDataFrame(
         [(None, "L1", money, money, money, money, money, "SUCCESS", t, "j00", "CORP", "PAYOR")], SCHEMAS["discharge_feed"]
     )
-    drop_file(spark, discharge, os.path.join(root, "in", "discharge_feed"), "d1")
+    drop_file(spark, discharge, os.path.join(root, "in", "discharge_feed.parquet"), "d1")
     second = rows(run_ledger_stream(spark, root))
     assert second == rows(batch_ledger(spark, root))
     assert sum(second.values()) == 3
@@ -72,7 +73,7 @@ def test_ledger_stream_replaces_one_sided_rows(spark, tmp_path):
     consult = spark.createDataFrame(
         [(7, "L1", dt.date(2024, 1, 1), t, t, None, None, None, None, "SUCCESS", None, None)], SCHEMAS["consultation"]
     )
-    drop_file(spark, consult, os.path.join(root, "in", "consultation"), "c1")
+    drop_file(spark, consult, os.path.join(root, "in", "consultation.parquet"), "c1")
     third = run_ledger_stream(spark, root)
     assert rows(third) == rows(batch_ledger(spark, root))
     paired = third.where(F.col("consultation_id") == 7).collect()
@@ -113,7 +114,7 @@ def hashed_parts(df, parts=3):
 def arrive_in_steps(spark, root, frame, run, batch):
     """Drop ``frame``'s parts one at a time; after each, the stream equals ``batch`` over the rows so far."""
     parts = hashed_parts(frame)
-    folder = os.path.join(root, "in")
+    folder = os.path.join(root, "in.parquet")
     drop_file(spark, frame.limit(0), folder, "empty")
     arrived = []
     for k in STEPS:
@@ -122,7 +123,7 @@ def arrive_in_steps(spark, root, frame, run, batch):
         so_far = arrived[0]
         for p in arrived[1:]:
             so_far = so_far.unionByName(p)
-        stream = sj.table_stream(spark, folder, "", frame.schema, files_per_batch=1)
+        stream = sj.table_stream(spark, root, "in", frame.schema, files_per_batch=1)
         got = rows(run(stream))
         want = rows(batch(so_far))
         assert got == want
@@ -220,3 +221,13 @@ def test_fraud_flags_stream(spark, odd_dir, tmp_path):
         return fraud.merge_fraud_flags(fraud.repeat_diagnosis_flag(p), fraud.repeat_prescription_flag(p), fraud.same_day_visits(p))
 
     arrive_in_steps(spark, root, portal_rows(spark, odd_dir), run, batch)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    """A table of several part files streams the same rows as one stored as a single file."""
+    for name in FEEDS:
+        read_table(spark, sf001, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for run in (streams.invoice_status_stream, streams.claims_ledger_stream, streams.consultation_stream_upsert):
+        expected = rows(run(spark, sf001))
+        assert sum(expected.values()) > 0
+        assert rows(run(spark, str(tmp_path))) == expected

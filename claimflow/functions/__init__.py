@@ -2,6 +2,8 @@
 
 from claimflow.functions.expressions import (
     json_scalar,
+    json_string,
+    json_is_container,
     json_is_object,
     literal_split,
     local_time,
@@ -16,6 +18,8 @@ from claimflow.functions.expressions import (
 
 __all__ = [
     "json_scalar",
+    "json_string",
+    "json_is_container",
     "json_is_object",
     "literal_split",
     "local_time",

@@ -68,18 +68,50 @@ def success_status(c: Column | str, pattern: str = "success") -> Column:
     return F.lower(_col(c)).contains(pattern)
 
 
+def _in_array(c: Column) -> Column:
+    """The text as the only element of a JSON array.
+
+    Spark stops reading at the end of the first value, so text after it would go
+    unnoticed; inside an array it is an error. Values taken out of array elements also
+    keep their quotes, which tells strings from numbers and containers.
+    """
+    return F.concat(F.lit("["), c, F.lit("]"))
+
+
 def json_is_object(c: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
+    """True when the whole text is one JSON object.
+
+    Single-quoted strings and text after the object make it bad JSON. A raw tab or line
+    break inside a string is accepted, though the standard forbids it.
+    """
+    c = _col(c)
+    options = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "true"}
+    one_value = F.size(F.from_json(_in_array(c), "array<struct<any:string>>", options)) == 1
+    text = trim_ws(c)
+    return F.coalesce(text.startswith("{") & text.endswith("}") & one_value, F.lit(False))
+
+
+def _json_source(c: Column, key: str) -> Column:
+    """The value under a top-level key as JSON, strings in quotes."""
+    return F.get_json_object(_in_array(c), f"$[*].{key}")
+
+
+def json_is_container(c: Column | str, key: str) -> Column:
+    """True when a top-level key holds an object or array."""
+    return F.coalesce(_json_source(_col(c), key).rlike(r"^[\[{]"), F.lit(False))
+
+
+def json_string(c: Column | str, key: str) -> Column:
+    """The string under a top-level key; NULL for every other type, missing keys and bad JSON."""
     c = _col(c)
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False)) & trim_ws(c).startswith("{")
+    return F.when(json_is_object(c) & _json_source(c, key).startswith('"'), F.get_json_object(c, f"$.{key}"))
 
 
 def json_scalar(c: Column | str, key: str) -> Column:
     """Text of the scalar under a top-level key; NULL for objects, arrays, missing keys and bad JSON.
 
     Strings come back unquoted, integers as written and fractional numbers as their
-    decimal text. When a key is repeated the first occurrence wins. A value is treated
-    as a container when its extracted text is itself a JSON object or array.
+    decimal text. When a key is repeated the first occurrence wins.
     """
     c = _col(c)
     value = F.get_json_object(c, f"$.{key}")
@@ -88,7 +120,4 @@ def json_scalar(c: Column | str, key: str) -> Column:
     # Only those values pay for the second parse.
     fractional = value.rlike(r"^-?[0-9]+(\.[0-9]+)?[eE.][-+0-9]")
     value = F.when(fractional, F.coalesce(F.try_variant_get(F.try_parse_json(c), f"$.{key}", "string"), value)).otherwise(value)
-    # Only text opening like a container pays for the container test.
-    opens = value.startswith("{") | value.startswith("[")
-    nested = F.when(opens, F.json_object_keys(value).isNotNull() | F.json_array_length(value).isNotNull())
-    return F.when(F.coalesce(nested, F.lit(False)), F.lit(None).cast("string")).otherwise(value)
+    return F.when(json_is_object(c) & ~json_is_container(c, key), value)

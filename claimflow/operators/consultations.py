@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions import json_scalar, success_status
+from claimflow.functions import json_scalar, json_string, success_status
 from claimflow.operators.joins import spread_join
 from claimflow.operators.relational import pick_max_per_key
 from claimflow.sources.tables import SCHEMAS
@@ -75,7 +75,7 @@ def with_payload_fields(consults: DataFrame) -> DataFrame:
         consults.withColumn("__member_code", json_scalar("insurance_data", "member_code"))
         .withColumn("__total", json_scalar("insurance_data", "total"))
         .withColumn("__json_name", json_scalar("patient_profile_data", "name"))
-        .withColumn("__partner_code", json_scalar("patient_profile_data", "partner_user_id"))
+        .withColumn("__partner_code", json_string("patient_profile_data", "partner_user_id"))
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions import lower_trim, round_to_long
+from claimflow.functions import json_is_container, json_is_object, lower_trim, round_to_long
 
 
 def feed_key_quarantine(discharges: DataFrame, invoices: DataFrame, consultation_ids: DataFrame) -> DataFrame:
@@ -165,18 +165,10 @@ def json_payload_defects(current: DataFrame) -> DataFrame:
     for field, fields, required in specs:
         txt = F.col(field)
         keys = F.json_object_keys(txt)
-        is_object = keys.isNotNull()
         dup = F.size(keys) > F.size(F.array_distinct(keys))
-        # Lenient parse of the first occurrence of each field: object or array text means non-scalar.
-        nested = F.lit(False)
-        for k in fields:
-            v = F.get_json_object(txt, f"$.{k}")
-            nested = nested | F.coalesce(
-                F.regexp_like(v, F.lit(r"^\s*[\[{]")) & (F.json_object_keys(v).isNotNull() | F.json_array_length(v).isNotNull()),
-                F.lit(False),
-            )
+        nested = json_is_container(txt, fields[0]) | json_is_container(txt, fields[1])
         missing = ~F.coalesce(F.array_contains(keys, F.lit(required)), F.lit(False))
-        defects = F.when(~F.coalesce(is_object, F.lit(False)), F.array(F.lit("malformed"))).otherwise(
+        defects = F.when(~json_is_object(txt), F.array(F.lit("malformed"))).otherwise(
             F.filter(
                 F.array(
                     F.when(dup, F.lit("duplicate_key")),

@@ -1,7 +1,8 @@
 """Core jobs of the warehouse refresh, one function per published table or building block.
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the raw tables as
-``<name>.parquet``, and returns a lazy DataFrame (shared stages are checkpointed).
+``<name>.parquet``. The jobs of the published tables read their predecessors' tables,
+replace their own whole and return it; the others return a lazy DataFrame over them.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.operators import codes, consultations, fraud, reconcile, reporting
-from claimflow.plans.pipeline import Warehouse
+from claimflow.operators import codes, consultations, reconcile, reporting
+from claimflow.plans.pipeline import CODES, FACTS, FLAGS, LEDGER, MASTER, PORTAL, Warehouse
 from claimflow.sources.tables import Sources
 
 
@@ -32,18 +33,18 @@ def invoice_remapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciled ledger of distinct discharge and invoice pairs (``discharge_and_invoice``)."""
-    return Warehouse(spark, data_dir, materialize_shared=False).ledger
+    return Warehouse(spark, data_dir).replace(LEDGER)
 
 
 # -- diagnosis codes -----------------------------------------------------------------------
 def diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned ICD-10 code fragments of every ledger row, with the fixed repair list (``icdx``)."""
-    return codes.diagnosis_codes(Warehouse(spark, data_dir, materialize_shared=False).ledger)
+    return Warehouse(spark, data_dir).replace(CODES)
 
 
 def diagnosis_codes_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned code fragments, splitting any glued run of codes by pattern instead of the list."""
-    return codes.diagnosis_codes(Warehouse(spark, data_dir, materialize_shared=False).ledger, codes.pattern_repair)
+    return codes.diagnosis_codes(Warehouse(spark, data_dir).ledger, codes.pattern_repair)
 
 
 # -- consultations -------------------------------------------------------------------------
@@ -65,7 +66,7 @@ def resolve_patient_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consultation: prescription-or-order, order and successful-discharge flags."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     ids = w.src.consultation.select(F.col("id").alias("consultation_id"))
     return consultations.conversion_funnel(ids, w.src.consult_order_map, w.src.prescription, w.ledger)
 
@@ -76,24 +77,28 @@ def first_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consultation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One enriched row per consultation (``consult_and_order``)."""
-    return Warehouse(spark, data_dir).facts
+    """One enriched row per consultation (``consult_and_order``); raises if an id repeats."""
+    facts = Warehouse(spark, data_dir).replace(FACTS)
+    repeated = facts.groupBy("consultation_id").count().where("count > 1").count()
+    if repeated:
+        raise RuntimeError(f"{repeated} consultation ids have several rows in {FACTS}")
+    return facts
 
 
 # -- reporting -----------------------------------------------------------------------------
 def latest_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consultation, the ledger row with the latest invoice date."""
-    return reporting.latest_claim(Warehouse(spark, data_dir, materialize_shared=False).ledger)
+    return reporting.latest_claim(Warehouse(spark, data_dir).ledger)
 
 
 def collect_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consultation, all raw diagnosis texts of its ledger rows joined with ','."""
-    return reporting.collect_diagnoses(Warehouse(spark, data_dir, materialize_shared=False).ledger)
+    return reporting.collect_diagnoses(Warehouse(spark, data_dir).ledger)
 
 
 def reporting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that reports read: facts, latest claim, measures and canonical insurer."""
-    return Warehouse(spark, data_dir).portal
+    return Warehouse(spark, data_dir).replace(PORTAL)
 
 
 def consultation_claim_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +129,9 @@ def same_day_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud flag rows (``fraud_flagging``)."""
-    return Warehouse(spark, data_dir).flags
+    return Warehouse(spark, data_dir).replace(FLAGS)
 
 
 def transaction_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting table (``transaction_master``): one row per consultation."""
-    return Warehouse(spark, data_dir).master
+    return Warehouse(spark, data_dir).replace(MASTER)

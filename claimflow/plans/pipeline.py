@@ -1,21 +1,40 @@
-"""The warehouse refresh as one object: raw tables in, the six published tables out.
-
-Stage order: claims ledger -> consultation facts -> client portal -> fraud flags ->
-transaction master; the diagnosis codes need only the ledger. The ledger and the
-portal have several readers each, so they are materialised once (reliable checkpoint
-in the shared checkpoint folder, or a committed table of a refresh run) instead of
-being recomputed by every reader.
+"""The warehouse: raw tables in, the published tables out.
+
+Stage order: claims ledger -> consultation facts -> reporting rows -> fraud flags ->
+transaction master; the diagnosis codes and the quarantine need only the ledger's
+inputs. Each stage is written once as a Parquet table of the current run (see
+:class:`claimflow.sources.TableStore`). Later stages and reports read that table, so
+their filters and column choices reach its scan. A run belongs to one state of the
+input files: changed inputs start a new run and rebuild what is asked for.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimflow.functions import round_to_long
+from claimflow.operators import codes, consultations, fraud, quality, reconcile, reporting
+from claimflow.session import ensure_checkpoint_dir, shared_dir
+from claimflow.sources.store import TableStore
+from claimflow.sources.tables import Sources, input_fingerprint
+
+LEDGER = "discharge_and_invoice"
+FACTS = "consult_and_order"
+PORTAL = "reporting_rows"
+FLAGS = "fraud_flagging"
+MASTER = "transaction_master"
+CODES = "icdx"
+QUARANTINE = "feed_quarantine"
 
-from claimflow.operators import codes, consultations, fraud, reconcile, reporting
-from claimflow.session import ensure_checkpoint_dir
-from claimflow.sources.tables import Sources
+
+def default_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the published tables of one source folder, below the shared checkpoint folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/claimflow/refresh/{digest}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -25,12 +44,56 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Lazily built stages of one refresh over the raw tables in ``data_dir``."""
+    """Lazily built stages over the raw tables in ``data_dir``.
+
+    Stages are published tables: the current run's table where it exists, else built
+    and written first. ``new_run`` starts a new run if the last one is finished.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize_shared: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, new_run: bool = False):
         self.spark = spark
         self.src = Sources(spark, data_dir)
-        self._materialize = materialize if materialize_shared else (lambda df: df)
+        self._root = root
+        self._new_run = new_run
+
+    @cached_property
+    def store(self) -> TableStore:
+        store = TableStore(self.spark, self._root or default_root(self.spark, self.src.data_dir))
+        store.begin_run(input_fingerprint(self.spark, self.src.data_dir), reuse_finished=not self._new_run)
+        return store
+
+    def table(self, name: str) -> DataFrame:
+        """The stage ``name``: its published table, built and written first where the run lacks it."""
+        if self.store.committed_path(name) is None:
+            self.store.publish(self.plan(name), name)
+        return self.store.read(name)
+
+    def replace(self, name: str) -> DataFrame:
+        """Build the stage ``name`` from its predecessors' tables and replace its table whole."""
+        self.store.publish(self.plan(name), name)
+        return self.store.read(name)
+
+    def plan(self, name: str) -> DataFrame:
+        """The query that makes the stage ``name`` from its predecessors' tables; writes only those."""
+        src = self.src
+        if name == LEDGER:
+            return reconcile.reconcile_claims(self.discharges, self.invoices)
+        if name == FACTS:
+            return consultations.consultation_facts(
+                src.consultation, src.consult_order_map, src.med_order, self.member_dim, src.department, src.profiles,
+                src.prescription, self.ledger, materialize=materialize,
+            )
+        if name == PORTAL:
+            return reporting.reporting_rows(self.facts, self.ledger, src.insurer_alias)
+        if name == FLAGS:
+            return fraud.merge_fraud_flags(self.repeat_diagnosis, self.repeat_prescription, self.same_day)
+        if name == MASTER:
+            return fraud.transaction_master(self.portal, self.flags, reporting.PORTAL_COLUMNS)
+        if name == CODES:
+            return codes.diagnosis_codes(self.ledger)
+        if name == QUARANTINE:
+            return quality.feed_key_quarantine(*self.remapped_keys, src.consultation)
+        raise KeyError(name)
 
     @cached_property
     def id_map(self) -> DataFrame:
@@ -45,8 +108,19 @@ class Warehouse:
         return reconcile.invoice_remapped(self.src.invoice_feed, self.id_map)
 
     @cached_property
-    def ledger(self) -> DataFrame:
-        return self._materialize(reconcile.reconcile_claims(self.discharges, self.invoices))
+    def remapped_keys(self) -> tuple[DataFrame, DataFrame]:
+        """Own, old and resolved consultation id of every discharge and every invoice feed row."""
+        feeds = (
+            (self.src.discharge_feed, "consultation_id", "old_consultation_id"),
+            (self.src.invoice_feed, "consult_id", "old_consult_id"),
+        )
+        discharge, invoice = (
+            reconcile.remap_ids(feed, self.id_map, own, old).select(
+                round_to_long(own).alias("feed_id"), F.col(old).alias("old_id"), "resolved_id"
+            )
+            for feed, own, old in feeds
+        )
+        return discharge, invoice
 
     @cached_property
     def current(self) -> DataFrame:
@@ -56,25 +130,17 @@ class Warehouse:
     def member_dim(self) -> DataFrame:
         return consultations.member_payor_dimension(self.src.plan_member, self.src.assigned_plan, self.src.organization)
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return self.table(LEDGER)
+
     @cached_property
     def facts(self) -> DataFrame:
-        return self._materialize(
-            consultations.consultation_facts(
-                self.src.consultation,
-                self.src.consult_order_map,
-                self.src.med_order,
-                self.member_dim,
-                self.src.department,
-                self.src.profiles,
-                self.src.prescription,
-                self.ledger,
-                materialize=self._materialize,
-            )
-        )
+        return self.table(FACTS)
 
     @cached_property
     def portal(self) -> DataFrame:
-        return self._materialize(reporting.reporting_rows(self.facts, self.ledger, self.src.insurer_alias))
+        return self.table(PORTAL)
 
     @cached_property
     def repeat_diagnosis(self) -> DataFrame:
@@ -90,12 +156,12 @@ class Warehouse:
 
     @cached_property
     def flags(self) -> DataFrame:
-        return fraud.merge_fraud_flags(self.repeat_diagnosis, self.repeat_prescription, self.same_day)
+        return self.table(FLAGS)
 
     @cached_property
     def master(self) -> DataFrame:
-        return fraud.transaction_master(self.portal, self.flags, reporting.PORTAL_COLUMNS)
+        return self.table(MASTER)
 
     @cached_property
     def codes(self) -> DataFrame:
-        return codes.diagnosis_codes(self.ledger)
+        return self.table(CODES)

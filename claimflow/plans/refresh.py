@@ -1,95 +1,37 @@
-"""Full refresh: rebuild the six published tables in order, resumable after a stop.
+"""Full refresh: rebuild the published tables in order, resumable after a stop.
 
-Stage order is ledger -> facts -> portal -> flags -> master, with the diagnosis codes
-after the ledger. Each stage reads only the committed tables its predecessors wrote
-in the same run (see :class:`claimflow.sources.TableStore`), so a stop at any point
-never lets a later stage read a half-written or stale table, and rerunning resumes
-where the run stopped. A refresh after a finished run starts a new run.
+Each stage reads only the committed tables its predecessors wrote in the same run (see
+:class:`claimflow.plans.pipeline.Warehouse`). Rerunning after a stop resumes the run if
+the input files are unchanged and starts a new one if they differ. A run is finished
+only after its tables pass their checks.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.functions import round_to_long
-from claimflow.operators import codes, consultations, fraud, quality, reconcile, reporting
-from claimflow.plans.pipeline import materialize
-from claimflow.session import shared_dir
+from claimflow.plans.pipeline import CODES, FACTS, FLAGS, LEDGER, MASTER, PORTAL, QUARANTINE, Warehouse
 from claimflow.sources.store import TableStore
-from claimflow.sources.tables import Sources
-
-LEDGER = "discharge_and_invoice"
-FACTS = "consult_and_order"
-PORTAL = "reporting_rows"
-FLAGS = "fraud_flagging"
-MASTER = "transaction_master"
-CODES = "icdx"
-QUARANTINE = "feed_quarantine"
 
 PUBLISHED = (LEDGER, FACTS, PORTAL, FLAGS, MASTER, CODES)
 
 
-def default_root(spark: SparkSession, data_dir: str) -> str:
-    """Refresh folder for one source folder, below the shared checkpoint folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/claimflow/refresh/{digest}"
-
-
 def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None, stop_after: str | None = None) -> TableStore:
-    """Run (or resume) a refresh and return its store. ``stop_after`` ends early after that stage."""
-    src = Sources(spark, data_dir)
-    store = TableStore(spark, root or default_root(spark, data_dir))
-    store.begin_run()
-
-    def stage(name: str, build) -> DataFrame:
-        if store.committed_path(name) is None:
-            store.publish(build(), name)
-        return store.read(name)
-
-    ledger = stage(LEDGER, lambda: reconcile.claims_ledger(src.consultation, src.discharge_feed, src.invoice_feed))
-    if stop_after == LEDGER:
-        return store
-    member_dim = consultations.member_payor_dimension(src.plan_member, src.assigned_plan, src.organization)
-    facts = stage(
-        FACTS,
-        lambda: consultations.consultation_facts(
-            src.consultation, src.consult_order_map, src.med_order, member_dim, src.department, src.profiles,
-            src.prescription, ledger, materialize=materialize,
-        ),
-    )
-    if stop_after == FACTS:
-        return store
-    portal = stage(PORTAL, lambda: reporting.reporting_rows(facts, ledger, src.insurer_alias))
-    if stop_after == PORTAL:
-        return store
-    flags = stage(
-        FLAGS,
-        lambda: fraud.merge_fraud_flags(
-            fraud.repeat_diagnosis_flag(portal), fraud.repeat_prescription_flag(portal), fraud.same_day_visits(portal)
-        ),
-    )
-    if stop_after == FLAGS:
-        return store
-    stage(MASTER, lambda: fraud.transaction_master(portal, flags, reporting.PORTAL_COLUMNS))
-    stage(CODES, lambda: codes.diagnosis_codes(ledger))
-    stage(QUARANTINE, lambda: _quarantine(src))
-    store.finish_run()
-    return store
-
-
-def _quarantine(src: Sources) -> DataFrame:
-    """Side output: feed rows that cannot be tied to a consultation."""
-    id_map = reconcile.legacy_id_map(src.consultation)
-    d = reconcile.remap_ids(src.discharge_feed, id_map, "consultation_id", "old_consultation_id").select(
-        round_to_long("consultation_id").alias("feed_id"), F.col("old_consultation_id").alias("old_id"), "resolved_id"
-    )
-    i = reconcile.remap_ids(src.invoice_feed, id_map, "consult_id", "old_consult_id").select(
-        round_to_long("consult_id").alias("feed_id"), F.col("old_consult_id").alias("old_id"), "resolved_id"
-    )
-    return quality.feed_key_quarantine(d, i, src.consultation)
+    """Run (or resume) a refresh and return its store. ``stop_after`` ends early after that stage.
+
+    Raises, and rejects the run, when a published table violates an invariant.
+    """
+    warehouse = Warehouse(spark, data_dir, root=root, new_run=True)
+    for name in (*PUBLISHED, QUARANTINE):
+        warehouse.table(name)
+        if name == stop_after:
+            return warehouse.store
+    bad = {r.check: r.violations for r in invariant_violations(warehouse.store).collect() if r.violations != 0}
+    warehouse.store.finish_run(accepted=not bad)
+    if bad:
+        raise RuntimeError(f"refresh invariants violated: {bad}")
+    return warehouse.store
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +67,4 @@ def invariant_violations(store: TableStore) -> DataFrame:
 
 def refresh_invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, then check the published tables; raises when any invariant is violated."""
-    store = run_refresh(spark, data_dir)
-    rows = invariant_violations(store).collect()
-    bad = [(r.check, r.violations) for r in rows if r.violations != 0]
-    if bad:
-        raise RuntimeError(f"refresh invariants violated: {bad}")
-    return spark.createDataFrame(rows, "check string, violations bigint")
+    return invariant_violations(run_refresh(spark, data_dir))

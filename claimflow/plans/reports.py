@@ -5,40 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.functions import json_scalar, round_to_long
-from claimflow.operators import codes, consultations, insights, quality, reconcile, visits
-from claimflow.plans.pipeline import Warehouse
+from claimflow.functions import json_scalar
+from claimflow.operators import codes, consultations, insights, quality, visits
+from claimflow.plans.pipeline import QUARANTINE, Warehouse
 from claimflow.sources.tables import Sources
 
 
 # -- feeds and reconciliation --------------------------------------------------------------
-def _remapped_keys(w: Warehouse):
-    d = reconcile.remap_ids(w.src.discharge_feed, w.id_map, "consultation_id", "old_consultation_id").select(
-        round_to_long("consultation_id").alias("feed_id"), F.col("old_consultation_id").alias("old_id"), "resolved_id"
-    )
-    i = reconcile.remap_ids(w.src.invoice_feed, w.id_map, "consult_id", "old_consult_id").select(
-        round_to_long("consult_id").alias("feed_id"), F.col("old_consult_id").alias("old_id"), "resolved_id"
-    )
-    return d, i
-
-
 def feed_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows that no consultation can be tied to (no id, or an id that does not exist)."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
-    d, i = _remapped_keys(w)
-    return quality.feed_key_quarantine(d, i, w.src.consultation)
+    return Warehouse(spark, data_dir).replace(QUARANTINE)
 
 
 def unmatched_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharges with no invoice for the same consultation: claims not yet billed."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     cols = ["consultation_id", "old_consultation_id", "status_discharge", "consultation_date", "payor_name"]
     return quality.unmatched(w.discharges, w.invoices, cols)
 
 
 def unmatched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices with no discharge for the same consultation."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     cols = ["consultation_id", "old_consult_id", "invoice_claim_id", "invoice_date", "insurance_name", "final_status"]
     return quality.unmatched(w.invoices, w.discharges, cols)
 
@@ -53,13 +41,13 @@ def feed_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_fee_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched discharge/invoice pairs whose invoiced fees differ from the approved prices."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     return quality.fee_discrepancy(w.discharges, w.invoices)
 
 
 def legacy_migration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many feed rows the legacy id migration resolves, per feed."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     return quality.migration_coverage(w.src.discharge_feed, "discharge", "consultation_id", "old_consultation_id", w.id_map).unionByName(
         quality.migration_coverage(w.src.invoice_feed, "invoice", "consult_id", "old_consult_id", w.id_map)
     )
@@ -67,13 +55,13 @@ def legacy_migration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consultations whose claims fan out into several ledger rows."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     return quality.ledger_multiplicity(w.discharges, w.invoices, w.ledger)
 
 
 def invoice_lag_by_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from consultation to invoice per insurer and invoice month."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     return insights.invoice_lag_by_insurer(w.invoices, w.current)
 
 
@@ -171,7 +159,7 @@ def doctor_fraud_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insurer_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice outcome counts and rejection rate per insurer and invoice month."""
-    return insights.rejection_rates(Warehouse(spark, data_dir, materialize_shared=False).invoices)
+    return insights.rejection_rates(Warehouse(spark, data_dir).invoices)
 
 
 def monthly_claims_by_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +207,7 @@ def anomalous_claim_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejection probability of every invoice from a model fit on approved/rejected invoices."""
-    return insights.claim_rejection_scores(Warehouse(spark, data_dir, materialize_shared=False).invoices)
+    return insights.claim_rejection_scores(Warehouse(spark, data_dir).invoices)
 
 
 # -- diagnosis reports ---------------------------------------------------------------------
@@ -262,7 +250,7 @@ def invalid_diagnosis_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_feed_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consultations whose discharge and invoice diagnoses clean to different code sets."""
-    w = Warehouse(spark, data_dir, materialize_shared=False)
+    w = Warehouse(spark, data_dir)
     return insights.diagnosis_feed_disagreement(w.discharges, w.invoices, codes.clean_codes)
 
 

@@ -58,7 +58,7 @@ def claims_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnosis_codes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis codes cleaned row by row from the claims ledger read as a stream."""
     root = _folder(spark, "diagnosis_codes")
-    ledger = Warehouse(spark, data_dir, materialize_shared=False).ledger.select("consultation_id", "icdx")
+    ledger = Warehouse(spark, data_dir).ledger.select("consultation_id", "icdx")
     ledger.write.parquet(f"{root}/ledger.parquet")
     stream = sj.table_stream(spark, root, "ledger", ledger.schema, FILES_PER_BATCH)
     sj.diagnosis_codes_stream(stream, f"{root}/icdx", f"{root}/_checkpoint")

@@ -16,8 +16,10 @@ REQUIRED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "claimflow") -> SparkSession:
-    """Create (or reuse) a session configured for the jobs."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "claimflow", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """Create (or reuse) a session configured for the jobs; ``checkpoint_dir`` sets ``spark.checkpoint.dir``."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -27,6 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     apply_conf(spark)
     return spark

@@ -2,15 +2,15 @@
 
 Layout below ``root``::
 
-    runs/<run>/<table>/attempt-<uuid>/   Parquet files and the committer's _SUCCESS
-    runs/<run>/_DONE                     written after the last stage of the run
-
-A table is *committed* once one of its attempt folders holds ``_SUCCESS``, which the
-output committer writes only after every task's files are in place. A stage reads
-only committed tables of its own run, so a stop at any point leaves nothing a rerun
-could mistake for finished work. Rerunning resumes the newest unfinished run and
-skips its committed tables; once a run is done, the next refresh starts a new run.
-Nothing is ever deleted or overwritten: a failed attempt simply stays uncommitted.
+    runs/<number>-<inputs>/<table>/attempt-<number>-<uuid>/   Parquet files and _SUCCESS
+    runs/<number>-<inputs>/_DONE                              the run is complete and checked
+    runs/<number>-<inputs>/_REJECTED                          the run failed its checks
+
+``<inputs>`` is a fingerprint of the input files, so tables made from different inputs
+never share a run. A table is *committed* once an attempt folder holds ``_SUCCESS``,
+which the output committer writes only after every task's files are in place; the
+newest committed attempt is the current table. Nothing is ever deleted or overwritten:
+a failed attempt simply stays uncommitted.
 """
 
 from __future__ import annotations
@@ -42,37 +42,44 @@ class TableStore:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p) if s.isDirectory())
 
     # -- runs ---------------------------------------------------------------------------
-    def begin_run(self) -> str:
-        """Resume the newest unfinished run, or start the next one."""
-        runs = [r for r in self._children(f"{self.root}/runs") if r.isdigit()]
-        if runs and not self._exists(f"{self.root}/runs/{runs[-1]}/_DONE"):
-            run = runs[-1]
-        else:
-            run = str(int(runs[-1]) + 1 if runs else 1).zfill(RUN_DIGITS)
+    def begin_run(self, inputs: str, reuse_finished: bool = False) -> str:
+        """Continue the newest run if it has the same inputs and is open, else start the next one.
+
+        ``reuse_finished`` continues a finished run too, for jobs that read or replace
+        single tables. A rejected run is never continued.
+        """
+        runs = [r for r in self._children(f"{self.root}/runs") if r.split("-")[0].isdigit()]
+        run = runs[-1] if runs else None
+        if run is None or run.split("-", 1)[1] != inputs or self._closed(run, reuse_finished):
+            number = int(run.split("-")[0]) + 1 if run else 1
+            run = f"{str(number).zfill(RUN_DIGITS)}-{inputs}"
         self.run_dir = f"{self.root}/runs/{run}"
         self._fs.mkdirs(self._Path(self.run_dir))
         return self.run_dir
 
-    def finish_run(self) -> None:
-        marker = self._fs.create(self._Path(f"{self.run_dir}/_DONE"), True)
-        marker.close()
+    def _closed(self, run: str, reuse_finished: bool) -> bool:
+        folder = f"{self.root}/runs/{run}"
+        return self._exists(f"{folder}/_REJECTED") or (not reuse_finished and self._exists(f"{folder}/_DONE"))
+
+    def finish_run(self, accepted: bool = True) -> None:
+        """Close the run: complete, or rejected by its checks."""
+        self._fs.create(self._Path(f"{self.run_dir}/{'_DONE' if accepted else '_REJECTED'}"), True).close()
 
     # -- tables -------------------------------------------------------------------------
     def committed_path(self, table: str) -> str | None:
         base = f"{self.run_dir}/{table}"
-        for attempt in self._children(base):
+        for attempt in reversed(self._children(base)):
             if self._exists(f"{base}/{attempt}/_SUCCESS"):
                 return f"{base}/{attempt}"
         return None
 
     def publish(self, df: DataFrame, table: str) -> str:
-        """Write ``df`` as ``table`` of the current run unless the run already committed it."""
+        """Write ``df`` whole; it becomes the run's current ``table`` once the write commits."""
         if self.run_dir is None:
             raise RuntimeError("begin_run() first")
-        done = self.committed_path(table)
-        if done is not None:
-            return done
-        path = f"{self.run_dir}/{table}/attempt-{uuid.uuid4().hex}"
+        base = f"{self.run_dir}/{table}"
+        number = str(len(self._children(base)) + 1).zfill(RUN_DIGITS)
+        path = f"{base}/attempt-{number}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path
 

@@ -8,11 +8,15 @@ because the declared schema is handed to the reader, not applied after a full lo
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimflow import __version__
+
 MONEY = T.DecimalType(18, 2)
 
 
@@ -87,8 +91,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table with its declared schema; raises if the files lack a declared column.
+
+    Without the check, a renamed column would be read as all NULL.
+    """
+    path = table_path(data_dir, name)
+    present = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [column for column in SCHEMAS[name].names if column.lower() not in present]
+    if missing:
+        raise ValueError(f"table {name} at {path} lacks the columns {missing}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Digest of path, length and modification time of all raw table files and the library version."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([table_path(data_dir, name) for name in SCHEMAS])
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    )
+    count, total = files.agg(F.count("h"), F.sum("h")).first()
+    return hashlib.sha1(f"{__version__} {count} {total}".encode()).hexdigest()[:16]
 
 
 class Sources:

@@ -8,13 +8,9 @@ from claimflow.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=4, app="claimflow-tests")
-    # Tests run on one machine: give the session its own checkpoint folder only when
-    # the environment has not named a shared one.
-    if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimflow-ckpt-"))
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
+    # A folder of its own per session, so that no test reads tables of an earlier one.
+    folder = tempfile.mkdtemp(prefix="claimflow-tests-")
+    s = build_session("local[4]", shuffle_partitions=4, app="claimflow-tests", checkpoint_dir=folder)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -1,11 +1,14 @@
 """Shared-card rings and profiles against brute force; the full refresh stopped and resumed."""
 
+import shutil
 from collections import Counter, defaultdict
 
+import pytest
+
 from claimflow.functions import json_scalar
-from claimflow.operators import consultations, visits
+from claimflow.operators import consultations, graph, visits
 from claimflow.plans import jobs, refresh, reports
-from claimflow.sources.tables import Sources
+from claimflow.sources.tables import SCHEMAS, Sources, read_table, table_path
 
 
 def union_find_components(edges):
@@ -98,3 +101,42 @@ def test_full_refresh_resumes_after_a_stop(spark, sf001, tmp_path):
     )
     later = refresh.run_refresh(spark, sf001, root, stop_after=refresh.LEDGER)
     assert later.run_dir != first.run_dir
+
+
+def test_changed_inputs_start_a_new_run(spark, sf001, tmp_path):
+    source = str(tmp_path / "source")
+    (tmp_path / "source").mkdir()
+    for name in SCHEMAS:
+        if name != "invoice_feed":
+            shutil.copy(table_path(sf001, name), table_path(source, name))
+    invoices = read_table(spark, sf001, "invoice_feed")
+    invoices.where("consult_id is null").write.parquet(table_path(source, "invoice_feed"))
+    stopped = refresh.run_refresh(spark, source, str(tmp_path / "a"), stop_after=refresh.FACTS)
+    invoices.write.mode("append").parquet(table_path(source, "invoice_feed"))
+    again = refresh.run_refresh(spark, source, str(tmp_path / "a"), stop_after=refresh.LEDGER)
+    clean = refresh.run_refresh(spark, source, str(tmp_path / "b"), stop_after=refresh.LEDGER)
+    assert again.run_dir != stopped.run_dir
+    ledgers = [Counter(map(tuple, s.read(refresh.LEDGER).collect())) for s in (again, clean, stopped)]
+    assert ledgers[0] == ledgers[1] != ledgers[2]
+
+
+def test_a_violation_fails_and_rejects_the_run(spark, sf001, tmp_path):
+    root = str(tmp_path / "refresh")
+    store = refresh.run_refresh(spark, sf001, root, stop_after=refresh.LEDGER)
+    too_long = store.read(refresh.LEDGER).selectExpr("consultation_id", "'A00.123456' as icdx")
+    store.publish(too_long, refresh.CODES)
+    with pytest.raises(RuntimeError, match="code_length"):
+        refresh.run_refresh(spark, sf001, root)
+    assert refresh.run_refresh(spark, sf001, root, stop_after=refresh.LEDGER).run_dir != store.run_dir
+
+
+def test_a_missing_source_column_is_an_error(spark, tmp_path):
+    spark.createDataFrame([(1, "x")], "id long, title string").write.parquet(table_path(str(tmp_path), "department"))
+    with pytest.raises(ValueError, match="name"):
+        read_table(spark, str(tmp_path), "department")
+
+
+def test_reports_read_pruned_columns_of_published_tables(spark, sf001):
+    plan = reports.monthly_claims_by_insurer(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("member_code" not in line and "patient_name" not in line for line in scans)

@@ -63,8 +63,8 @@ def _shrunk(groups: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     # With correlation r within groups, the sum's mean is g + r (total - g).
     correlation = F.when(F.col("total") > F.col("g"), (F.col("s") - F.col("g")) / (F.col("total") - F.col("g")))
     bounded = F.least(F.greatest(F.coalesce(correlation, F.lit(0.5)), F.lit(0.01)), F.lit(0.9))
-    strength = known.select((1 / bounded - 1).alias("k"))
-    return near.join(F.broadcast(strength)).select(
+    strength = known.select(1 / bounded - 1).scalar()
+    return near.withColumn("k", strength).select(
         *groups.columns, (F.col("k") * F.col("m") + F.col("blocked")).alias("a"), (F.col("k") * (1 - F.col("m")) + F.col("n") - F.col("blocked")).alias("b")
     )
 

@@ -1,4 +1,4 @@
-"""Fraud rules over the client portal: repeat diagnoses, repeat prescriptions, same-day visits.
+"""Fraud rules over the reporting rows: repeat diagnoses, repeat prescriptions, same-day visits.
 
 All rules read successful claims only (lower-cased discharge status containing
 'success', which 'Unsuccessful' also matches) and date a visit by its effective invoice
@@ -15,10 +15,10 @@ anchor date, the third is the *pivot*; every row of that key dated on the pivot'
 positions, and rows sharing a date are interchangeable, so the rule runs on
 ``(profile, key, date) -> row count`` groups instead of rows. Positions inside a date
 group are consecutive, so ``d1``/``d2`` of any position follow from the previous two
-date groups. Windows then run over distinct dates per key, whose number is bounded by
-the calendar, not by the data: a clinic profile holding a third of all rows costs one
-map-side-combined aggregate, never a one-task sort of its rows. No self-join, no
-pairs, no JSON round trip.
+date groups. The groups are partitioned by profile once, and every later step is a
+window that this layout already serves. A profile has at most one group per key and
+calendar day, however many rows it holds: a clinic profile with a third of all rows costs
+one map-side-combined aggregate, never a one-task sort of its rows.
 """
 
 from __future__ import annotations
@@ -45,68 +45,53 @@ def successful_visits(portal: DataFrame) -> DataFrame:
     )
 
 
-def _date_groups(rows: DataFrame, key: str) -> DataFrame:
-    """Row counts per (profile, key, date) with the previous two date groups of the key."""
-    groups = rows.groupBy("profile_id", key, "date").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("profile_id", key).orderBy(F.col("date").asc_nulls_first())
-    return (
-        groups.withColumn("P", F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("D1", F.lag("date", 1).over(w))
-        .withColumn("N1", F.lag("n", 1).over(w))
-        .withColumn("D2", F.lag("date", 2).over(w))
-    )
-
-
 def _within(later, earlier, days: int):
     return earlier.isNotNull() & later.isNotNull() & (F.datediff(later, earlier) <= days)
 
 
-def burst_flags(rows: DataFrame, key: str, days: int = BURST_DAYS) -> DataFrame:
-    """Flagged ``(consultation_id, date, profile_id)`` of the burst rule on ``rows``.
+def _burst_dates(rows: DataFrame, key: str, days: int) -> DataFrame:
+    """Flagged ``(profile_id, key, date)`` of the burst rule; each at most once."""
+    by_key = Window.partitionBy("profile_id", key)
+    in_order = by_key.orderBy(F.col("date").asc_nulls_first())
+    g = (
+        rows.groupBy("profile_id", key, "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartition("profile_id")
+        .withColumn("d1", F.lag("date", 1).over(in_order))
+        # d2 of a group's first row: one group back if that group has 2+ rows, else two back.
+        .withColumn("d2", F.when(F.lag("n", 1).over(in_order) >= 2, F.col("d1")).otherwise(F.lag("date", 2).over(in_order)))
+        .withColumn("hit", _within(F.col("date"), F.col("d2"), days))
+    )
+    hit_second = (F.col("n") >= 2) & _within(F.col("date"), F.col("d1"), days)
+    hit_rest = (F.col("n") >= 3) & F.col("date").isNotNull()
+    # A hit of the next group's first row makes this group's date an anchor as its d1.
+    anchor = F.col("hit") | hit_second | hit_rest | F.lead("hit", 1, False).over(in_order)
+    g = g.withColumn("anchor", anchor).withColumn("anchored", F.max("anchor").over(Window.partitionBy("profile_id", "date")))
+
+    anchored_n = F.when(F.col("anchored"), F.col("n")).otherwise(0)
+    g = g.withColumn("nth", 3 - F.sum(anchored_n).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) + anchored_n)
+    # The pivot is the nth row of its group; no other group of the key has one.
+    pivot_d1 = F.when(F.col("nth") == 1, F.col("d1")).otherwise(F.col("date"))
+    pivot_d2 = F.when(F.col("nth") == 1, F.col("d2")).when(F.col("nth") == 2, F.col("d1")).otherwise(F.col("date"))
+    pivot = F.when(F.col("anchored") & F.col("nth").between(1, F.col("n")), F.array("date", pivot_d1, pivot_d2))
+    g = g.withColumn("pivot", pivot).withColumn("flagged", F.max("pivot").over(by_key))
+    return g.where(F.array_contains("flagged", F.col("date"))).select("profile_id", key, "date")
+
+
+def burst_rows(rows: DataFrame, key: str, days: int = BURST_DAYS) -> DataFrame:
+    """The ``rows`` that the burst rule flags.
 
     ``rows`` has one row per (consultation, key value) with ``consultation_id``,
-    ``profile_id``, ``date`` and ``key``. NULL profiles are dropped up front (they are
-    never flagged and form their own partition); NULL dates sort first and are never
-    flagged.
+    ``profile_id``, ``date`` and ``key``. Rows without a profile or a date are never
+    flagged; those without a date come first in the order that the rule looks back in.
     """
     rows = rows.where(F.col("profile_id").isNotNull())
-    g = _date_groups(rows, key)
-    # d2 of the first row of a date group: one group back if that group has 2+ rows, else two back.
-    d2_first = F.when(F.col("N1") >= 2, F.col("D1")).otherwise(F.col("D2"))
-    hit_first = _within(F.col("date"), d2_first, days)
-    hit_second = (F.col("n") >= 2) & _within(F.col("date"), F.col("D1"), days)
-    hit_rest = (F.col("n") >= 3) & F.col("date").isNotNull()
-    g = g.withColumn("__anchor_self", hit_first | hit_second | hit_rest).withColumn("__anchor_prev", hit_first)
+    return rows.where(F.col("date").isNotNull()).join(_burst_dates(rows, key, days), ["profile_id", key, "date"], "left_semi")
 
-    anchors = (
-        g.where("__anchor_self")
-        .select("profile_id", F.col("date").alias("__adate"))
-        .unionByName(g.where("__anchor_prev").select("profile_id", F.col("D1").alias("__adate")))
-        .distinct()
-    )
-    marked = g.join(
-        anchors.withColumnRenamed("profile_id", "__aprof"),
-        (g["profile_id"] == F.col("__aprof")) & (g["date"] == F.col("__adate")),
-        "left",
-    ).withColumn("__anchored", F.col("__adate").isNotNull())
-
-    w = Window.partitionBy("profile_id", key).orderBy(F.col("date").asc_nulls_first())
-    anchored_n = F.when(F.col("__anchored"), F.col("n")).otherwise(F.lit(0))
-    marked = marked.withColumn(
-        "A", F.coalesce(F.sum(anchored_n).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    pivots = marked.where(F.col("__anchored") & (F.col("A") < 3) & (F.col("A") + F.col("n") >= 3)).withColumn(
-        "k", F.lit(3) - F.col("A")
-    )
-    pivot_d1 = F.when(F.col("k") == 1, F.col("D1")).otherwise(F.col("date"))
-    pivot_d2 = F.when(F.col("k") == 1, d2_first).when(F.col("k") == 2, F.col("D1")).otherwise(F.col("date"))
-    flagged_dates = (
-        pivots.select("profile_id", key, F.explode(F.array(F.col("date"), pivot_d1, pivot_d2)).alias("date"))
-        .where(F.col("date").isNotNull())
-        .distinct()
-    )
-    hits = rows.where(F.col("date").isNotNull()).join(flagged_dates, ["profile_id", key, "date"], "left_semi")
-    return hits.select("consultation_id", "date", "profile_id").distinct()
+
+def burst_flags(rows: DataFrame, key: str, days: int = BURST_DAYS) -> DataFrame:
+    """Distinct ``(consultation_id, date, profile_id)`` that the burst rule flags."""
+    return burst_rows(rows, key, days).select("consultation_id", "date", "profile_id").distinct()
 
 
 def diagnosis_token_rows(portal: DataFrame) -> DataFrame:
@@ -129,11 +114,8 @@ def prescription_rows(portal: DataFrame) -> DataFrame:
 
 def repeat_prescription_flag(portal: DataFrame, days: int = BURST_DAYS) -> DataFrame:
     """Consultations in a burst of one patient's visits with the same prescription indicator."""
-    rows = prescription_rows(portal)
-    flagged = burst_flags(rows, "prescription_flag", days)
-    return flagged.join(rows.select("consultation_id", "prescription_flag"), "consultation_id").select(
-        "consultation_id", "date", "profile_id", "prescription_flag"
-    )
+    flagged = burst_rows(prescription_rows(portal), "prescription_flag", days)
+    return flagged.select("consultation_id", "date", "profile_id", "prescription_flag").distinct()
 
 
 def same_day_visits(portal: DataFrame, more_than: int = SAME_DAY_MORE_THAN) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def pick_max_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one whole row per key: the one greatest by ``order``, then by every column.
 
-    Written as a hash aggregate of ``max(struct(order..., row...))`` rather than a
+    Written as an aggregate of ``max(struct(order..., row...))`` rather than a
     ``row_number`` window: the aggregate combines map-side, so a key with very many
     rows never has to be sorted in one task, and the remaining ties are broken by the
     row's own values, which makes the result independent of input order and partitioning.
@@ -22,13 +22,3 @@ def pick_max_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     packed = F.struct(*ordering, *[F.col(c) for c in columns]).alias("__best")
     best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in columns])
-
-
-def explode_pieces(df: DataFrame, array_col: Column, name: str) -> DataFrame:
-    """One row per element of ``array_col``; a NULL array gives no row, an empty piece one row."""
-    return df.withColumn(name, F.explode(array_col))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove repeated rows; NULLs compare equal."""
-    return df.distinct()

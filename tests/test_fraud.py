@@ -6,6 +6,7 @@ import pytest
 
 from claimflow.operators import fraud
 from claimflow.operators.reporting import PORTAL_COLUMNS
+from claimflow.plans.pipeline import FLAGS, Warehouse
 from tests.burst_model import burst_model
 
 BASE = dt.date(2024, 1, 1)
@@ -142,3 +143,15 @@ def test_same_day_excludes_null_profile_and_date(spark):
     rows += [(i, "r", 2, "A", "Unsuccessful", 0) for i in range(7, 10)]
     got = sorted((r.consultation_id, r.consult_in_a_day) for r in fraud.same_day_visits(portal_frame(spark, rows)).collect())
     assert got == [(7, 3), (8, 3), (9, 3)]
+
+
+def test_flags_take_few_exchanges(spark, sf001):
+    flags = Warehouse(spark, sf001).plan(FLAGS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = flags.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Per burst rule: date groups, profiles, both sides of the join, distinct rows; then same-day visits and the merge.
+    assert plan.count("Exchange hashpartitioning") <= 2 * 5 + 3 + 1

@@ -96,7 +96,7 @@ def test_ledger_stream_in_parts_with_restarts(spark, odd_dir, tmp_path):
     ]
     for step in order:
         for name, k in step:
-            drop_file(spark, split[name][k], os.path.join(root, "in", name), f"part{k}")
+            drop_file(spark, split[name][k], os.path.join(root, "in", f"{name}.parquet"), f"part{k}")
         got = rows(run_ledger_stream(spark, root))
         assert got == rows(batch_ledger(spark, root))
     full = rows(reconcile.claims_ledger(src.consultation, src.discharge_feed, src.invoice_feed))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.tokens import LOWER, UPPER
+from claimflow.operators.graph import checkpointed
 
 # Standard deviations between a host's mean share and the bound that decides.
 MARGIN = 1.645
@@ -63,8 +64,8 @@ def _shrunk(groups: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     # With correlation r within groups, the sum's mean is g + r (total - g).
     correlation = F.when(F.col("total") > F.col("g"), (F.col("s") - F.col("g")) / (F.col("total") - F.col("g")))
     bounded = F.least(F.greatest(F.coalesce(correlation, F.lit(0.5)), F.lit(0.01)), F.lit(0.9))
-    strength = known.select(1 / bounded - 1).scalar()
-    return near.withColumn("k", strength).select(
+    strength = known.select(1 / bounded - 1).first()[0]
+    return near.withColumn("k", F.lit(strength)).select(
         *groups.columns, (F.col("k") * F.col("m") + F.col("blocked")).alias("a"), (F.col("k") * (1 - F.col("m")) + F.col("n") - F.col("blocked")).alias("b")
     )
 
@@ -77,7 +78,8 @@ def host_reputation(judged: DataFrame) -> DataFrame:
     """
     labels = F.split("host", r"\.")
     counts = [F.count("verdict").alias("n"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked")]
-    hosts = judged.groupBy("host").agg(*counts)
+    # All levels are estimated from these counts, so that the pages are read for them once.
+    hosts = checkpointed(judged.groupBy("host").agg(*counts))
     hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.element_at(labels, -1))
     sums = [F.sum("n").alias("n"), F.sum("blocked").alias("blocked")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)

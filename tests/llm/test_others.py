@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from claimflow.llm.chat_format import rotate_perspectives
+from claimflow.llm.chat_format import PART_TURNS, rotate_perspectives
 from claimflow.llm.url_filter import judge_urls
 from claimflow.llm.vector_search import top_matches
 
@@ -73,3 +73,31 @@ def test_each_participant_is_the_assistant_once(spark):
     )
     assert rotate_perspectives(frame).where("conv_id = 2").count() == 0
     assert rotate_perspectives(frame.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_turn_numbers_stay_in_bounded_rows(spark):
+    # Turns invented for this test: most of them share the number 7 or have none.
+    turns = [(1, 7, "ann", f"same {i}") for i in range(2000)] + [(1, None, "ann", f"none {i}") for i in range(2000)]
+    turns += [(1, i, "bob", f"turn {i}") for i in range(20)] + [(2, i // 2, "ann", f"{i:04}") for i in range(600)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = sorted(rotate_perspectives(frame).collect(), key=lambda r: (r.conv_id, r.perspective, r.part, r.piece))
+    assert max(r.text.count("<|end|>") for r in rows) <= 2 * PART_TURNS
+    said = {}
+    for r in rows:
+        said.setdefault((r.conv_id, r.perspective), []).extend(r.text.split("\n")[1::2])
+    said = {k: [t.removesuffix("<|end|>") for t in v] for k, v in said.items()}
+    assert said[2, "ann"] == [f"{i:04}" for i in range(600)]
+    for person in ("ann", "bob"):
+        got = said[1, person]
+        assert sorted(got) == sorted(t[3] for t in turns if t[0] == 1)
+        assert got[:7] == [f"turn {i}" for i in range(7)] and got[2008:2020] == [f"turn {i}" for i in range(8, 20)]
+        assert all(t.startswith("none") for t in got[2020:])
+
+
+def test_turns_without_a_conversation_are_dialogues_of_their_own(spark):
+    # Turns invented for this test.
+    turns = [(None, 0, "ann", "Hi"), (None, 0, "ann", "Hi"), (None, None, None, "Who?"), (None, 1, "system", "Be kind"), (3, 0, "bob", "Hello")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = sorted((r.perspective, r.text, len(r.masks)) for r in rotate_perspectives(frame).where("conv_id IS NULL").collect())
+    said = [("ann", "Hi"), ("ann", "Hi"), ("unknown", "Who?")]
+    assert got == [(who, f"<|assistant|>\n{text}<|end|>\n", 1) for who, text in said]

@@ -7,7 +7,9 @@ windows of a document that agree with an item on some sample, and the edit dista
 candidates decides. Windows with too few of the items' word pairs to hold any item within
 its allowed distance are passed over before that, which loses none.
 
-Items are compared by words without case and punctuation.
+Items are compared by words without case and punctuation. In scripts that set no spaces between
+words, such as Chinese, Japanese and Thai, each character counts as a word. Short items are
+found by their exact sequence of words.
 """
 
 from __future__ import annotations
@@ -18,14 +20,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.tokens import LETTERS, grams, hashed_words, mix
+from claimflow.llm.tokens import LETTERS, Words, grams, hashed_words, mix, text_bytes
 
 # An item is found where the text differs from it by up to this share of its words.
 EDIT_SHARE = 0.25
-# Shorter items occur by chance and aren't looked for.
+# Shorter items occur with small edits by chance, so only exact copies of them count.
 MIN_WORDS = 8
 # Items looked for in one pass over the documents; bounds what is sent to the workers.
 ITEMS_PER_PASS = 20_000
@@ -35,6 +38,21 @@ WALKS = 8
 SAMPLES = 24
 _FILTER_BITS = 22
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+# Ideographic and full-width punctuation.
+_WIDE_MARKS = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+# Bytes with which the characters of both begin in UTF-8.
+_WIDE_BYTES = bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+
+
+def compared_words(texts: pa.Array) -> Iterator[Words]:
+    """Hashed words of all rows as items and documents are compared by them."""
+    data = text_bytes(texts)[0].tobytes()
+    if any(byte in data for byte in _WIDE_BYTES):
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()), _WIDE_MARKS, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return hashed_words(texts, LETTERS)
+
 
 def _advance(words: np.ndarray, walk: int, step: int) -> np.ndarray:
     """Whether that step of a walk moves on past each of the words."""
@@ -153,17 +171,45 @@ class _Group:
                 yield int(r), item_id, int(at[best] - doc_starts[r]), int(edits[best])
 
 
-def _groups(items: pa.Table) -> list[_Group]:
+class _Phrases:
+    """Short items of one length, found by the hash of all their words."""
+
+    def __init__(self, size: int, items: list[tuple[int, np.ndarray]]):
+        self.size = size
+        self.items: dict[int, set[int]] = {}
+        for item_id, words in items:
+            self.items.setdefault(int(grams(words, size)[0]), set()).add(item_id)
+        self.keys = np.array(sorted(self.items), np.uint64)
+        self.maybe = np.zeros(1 << _FILTER_BITS, np.bool_)
+        self.maybe[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def matches(self, words: np.ndarray, doc_starts: np.ndarray, doc_ends: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item_id, first word, 0) of the items found in the rows of a batch, each where it first occurs."""
+        keys = grams(words, self.size)
+        at = np.flatnonzero(self.maybe[keys >> np.uint64(64 - _FILTER_BITS)])
+        place = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
+        row = np.searchsorted(doc_ends, at, side="right")
+        found = (self.keys[place] == keys[at]) & (at + self.size <= doc_ends[row])
+        at, place, row = at[found], place[found], row[found]
+        for i in np.unique(row * len(self.keys) + place, return_index=True)[1]:
+            for item_id in sorted(self.items[int(self.keys[place[i]])]):
+                yield int(row[i]), item_id, int(at[i] - doc_starts[row[i]]), 0
+
+
+def _groups(items: pa.Table) -> list[_Group | _Phrases]:
     by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
+    short: dict[int, list[tuple[int, np.ndarray]]] = {}
     ids = items["item_id"].to_pylist()
-    for w in hashed_words(items["text"].combine_chunks(), LETTERS):
+    for w in compared_words(items["text"].combine_chunks()):
         for i, (start, end) in enumerate(zip(w.starts, w.ends), w.first):
             if end - start >= MIN_WORDS:
                 by_length.setdefault(int(math.log(end - start, 1.2)), []).append((ids[i], w.hashes[start:end]))
-    return [_Group(group) for group in by_length.values()]
+            elif end > start:
+                short.setdefault(int(end - start), []).append((ids[i], w.hashes[start:end]))
+    return [*(_Group(group) for group in by_length.values()), *(_Phrases(size, group) for size, group in short.items())]
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[_Group]]:
+def _passes(benchmark: DataFrame) -> Iterator[list[_Group | _Phrases]]:
     """The items in groups, a bounded number for each pass over the documents."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
@@ -171,9 +217,9 @@ def _passes(benchmark: DataFrame) -> Iterator[list[_Group]]:
         yield _groups(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).distinct().toArrow())
 
 
-def _found(texts: pa.Array, groups: list[_Group]) -> Iterator[tuple[int, int, int, int]]:
+def _found(texts: pa.Array, groups: list[_Group | _Phrases]) -> Iterator[tuple[int, int, int, int]]:
     """(row, item_id, first word, edits) of every item in a batch of texts."""
-    for w in hashed_words(texts, LETTERS):
+    for w in compared_words(texts):
         if len(w.hashes):
             pairs = np.append(grams(w.hashes, 2), np.uint64(0))
             pairs[w.ends[w.ends > 0] - 1] = 0
@@ -182,7 +228,7 @@ def _found(texts: pa.Array, groups: list[_Group]) -> Iterator[tuple[int, int, in
                     yield row + w.first, *match
 
 
-def _finder(groups: list[_Group]):
+def _finder(groups: list[_Group | _Phrases]):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = list(_found(batch.column("text"), groups))
@@ -194,7 +240,7 @@ def _finder(groups: list[_Group]):
     return find
 
 
-def _cleaner(groups: list[_Group]):
+def _cleaner(groups: list[_Group | _Phrases]):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.ones(len(batch), np.bool_)
@@ -209,8 +255,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns one row per document row and item: ``doc_id``, ``item_id``, ``first_word`` (about
     where the passage begins, in words) and ``edits`` (word edits between passage and item).
-    Null and empty texts hold nothing; items that are null or under ``MIN_WORDS`` words are
-    not looked for. Large benchmarks take several passes over the documents.
+    Null and empty texts hold nothing; items that are null or have no words are not looked for.
+    Items under ``MIN_WORDS`` words are found where all their words occur in order, unedited. Large benchmarks take several passes over the documents.
     """
     kind, found = docs.schema["doc_id"].dataType.simpleString(), []
     for groups in _passes(benchmark):

@@ -305,9 +305,10 @@ def language_model_scores(docs: DataFrame, model: Model) -> DataFrame:
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of those that aren't held out, about four fifths."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    held_out: Column = id_remainder("doc_id", 5) == 1
+    # Documents without an id are trained on.
+    held_out: Column = F.coalesce(id_remainder("doc_id", 5) == 1, F.lit(False))
     model = fit_language_model(docs.where(~held_out))
     return language_model_scores(docs, model).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -21,6 +21,13 @@ from claimflow.operators.graph import checkpointed
 MARGIN = 1.645
 BLOCKED_SHARE = 0.5
 
+# Suffixes of several labels under which sites are registered; all others have one label.
+SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "uk.com", "us.com", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.il", "co.id",
+    "ac.jp", "co.jp", "ne.jp", "or.jp", "co.kr", "com.cn", "com.hk", "com.tw", "com.sg", "com.my", "com.ph", "com.vn", "co.th",
+    "com.ar", "com.br", "com.co", "com.mx", "com.pe", "com.tr", "com.ua", "com.pl", "com.eg", "com.ng", "com.pk", "com.sa",
+)
+
 
 class Rule(NamedTuple):
     verdict: str  # allow or block
@@ -70,17 +77,31 @@ def _shrunk(groups: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
-def host_reputation(judged: DataFrame) -> DataFrame:
+def _last_labels(n: int) -> Column:
+    return F.substring_index("host", ".", -n)
+
+
+def _site(suffixes: tuple[str, ...]) -> tuple[Column, Column]:
+    """Registered domain and suffix of ``host``, by the longest of the suffixes that it ends in."""
+    domain, suffix = _last_labels(2), _last_labels(1)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        fits = _last_labels(n).isin(*(s for s in suffixes if s.count(".") + 1 == n))
+        domain, suffix = F.when(fits, _last_labels(n + 1)).otherwise(domain), F.when(fits, _last_labels(n)).otherwise(suffix)
+    return domain, suffix
+
+
+def host_reputation(judged: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """Posterior of each host's blocked share from pages ``(host, verdict)``; null verdicts are unlabelled.
 
     Returns ``host``, ``blocked_share`` (posterior mean) and ``blocked_bound`` (mean less
-    ``MARGIN`` standard deviations).
+    ``MARGIN`` standard deviations). A host's registered domain is one label more than the one of
+    ``suffixes`` that it ends in, or else its last two labels.
     """
-    labels = F.split("host", r"\.")
+    domain, suffix = _site(suffixes)
     counts = [F.count("verdict").alias("n"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked")]
     # All levels are estimated from these counts, so that the pages are read for them once.
     hosts = checkpointed(judged.groupBy("host").agg(*counts))
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.element_at(labels, -1))
+    hosts = hosts.withColumn("domain", domain).withColumn("suffix", suffix)
     sums = [F.sum("n").alias("n"), F.sum("blocked").alias("blocked")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums).withColumn("everything", F.lit(1))
@@ -95,17 +116,18 @@ def host_reputation(judged: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """Allow or block every page of ``(page_id, url, ...)`` by its URL.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (pattern of the longest rule that fits,
     else null), ``verdict`` and, for pages without a rule, the host's ``blocked_bound``. A rule
     holds for its host and all subdomains. Null and malformed URLs have an empty host and path
-    and are judged like pages of one unknown host. Repeated rows stay.
+    and are judged like pages of one unknown host. Repeated rows stay. ``suffixes`` are those of
+    several labels, such as co.uk, under which sites are registered.
     """
     parts = pages.select("page_id", F.translate(url_part("url", 1), UPPER, LOWER).alias("host"), url_part("url", 2).alias("path"))
     judged = parts.withColumn("rule", _first_fit(rules, "pattern")).withColumn("verdict", _first_fit(rules, "verdict"))
-    reputation = host_reputation(judged).select("host", "blocked_bound")
+    reputation = host_reputation(judged, suffixes).select("host", "blocked_bound")
     by_host = F.when(F.col("blocked_bound") > BLOCKED_SHARE, "block").otherwise("allow")
     return judged.join(reputation, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", by_host).alias("verdict"),

@@ -14,8 +14,9 @@ def id_remainder(doc_id: str, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, rows: int) -> DataFrame:
     """``(doc_id, text, label)`` of up to ``rows`` labelled documents that aren't held out.
 
-    Labels are drawn in the order of a hash of their doc_id, so reruns agree. ``rows``
-    bounds what is broadcast here and what a fit gathers later. Null labels are left out.
+    Labels are drawn in the order of a hash of their doc_id, so reruns agree. Of documents that
+    share a doc_id, the least text is taken, so ``rows`` bounds what is broadcast here and what
+    a fit gathers later. Null labels are left out.
     """
     drawn = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out)
@@ -23,4 +24,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Co
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(rows)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).sortWithinPartitions("doc_id", "label").select("doc_id", "text", "label")

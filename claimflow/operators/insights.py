@@ -34,6 +34,14 @@ def monthly_claims_by_insurer(master: DataFrame) -> DataFrame:
     )
 
 
+def monthly_claims_by_department(master: DataFrame) -> DataFrame:
+    """B2B consultations and claim amounts per insurer, department and invoice month, unknown ones under NULL."""
+    b2b = master.where(F.col("is_b2b_trx_new") == 1)
+    return b2b.groupBy("insurer_name", F.col("doctor_dpt_name").alias("department"), month_start(F.col("invoice_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("consultations"), F.sum("claim_amount_new").cast("decimal(29,2)").alias("claim_amount")
+    )
+
+
 def funnel_rates_by_insurer(master: DataFrame) -> DataFrame:
     return master.groupBy("insurer_name").agg(
         F.count(F.lit(1)).alias("consultations"),

@@ -83,8 +83,15 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "med_order": _schema(("id", T.LongType()), ("order_status", T.StringType())),
     "prescription": _schema(("id", T.LongType()), ("consult_id", T.LongType())),
+    "feed_arrival": _schema(("feed", T.StringType()), ("feed_id", T.DoubleType()), ("old_id", T.StringType()), ("received_on", T.DateType())),
+    "claim_status_log": _schema(
+        ("event_id", T.LongType()), ("claim_id", T.StringType()), ("status", T.StringType()), ("changed_at", T.TimestampType())
+    ),
 }
 
+# Logs about the raw tables. The published tables don't depend on them.
+LOG_TABLES = ("feed_arrival", "claim_status_log")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -104,11 +111,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of path, length and modification time of all raw table files and the library version."""
+    """Digest of path, length and modification time of the files that published tables are made from, and the library version."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load([table_path(data_dir, name) for name in SCHEMAS])
+        .load([table_path(data_dir, name) for name in SCHEMAS if name not in LOG_TABLES])
         .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
     )
     count, total = files.agg(F.count("h"), F.sum("h")).first()
@@ -172,3 +179,11 @@ class Sources:
     @cached_property
     def prescription(self) -> DataFrame:
         return self.table("prescription")
+
+    @cached_property
+    def feed_arrival(self) -> DataFrame:
+        return self.table("feed_arrival")
+
+    @cached_property
+    def claim_status_log(self) -> DataFrame:
+        return self.table("claim_status_log")

@@ -39,7 +39,7 @@ def duck_views(con, data_dir: str, names) -> None:
 
 RAW_TABLES = [
     "consultation", "discharge_feed", "invoice_feed", "profiles", "plan_member", "assigned_plan", "organization",
-    "insurer_alias", "department", "consult_order_map", "med_order", "prescription",
+    "insurer_alias", "department", "consult_order_map", "med_order", "prescription", "feed_arrival", "claim_status_log",
 ]
 
 

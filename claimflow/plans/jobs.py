@@ -77,12 +77,8 @@ def first_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consultation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One enriched row per consultation (``consult_and_order``); raises if an id repeats."""
-    facts = Warehouse(spark, data_dir).replace(FACTS)
-    repeated = facts.groupBy("consultation_id").count().where("count > 1").count()
-    if repeated:
-        raise RuntimeError(f"{repeated} consultation ids have several rows in {FACTS}")
-    return facts
+    """One enriched row per consultation (``consult_and_order``); raises, and replaces nothing, if an id repeats."""
+    return Warehouse(spark, data_dir).replace(FACTS)
 
 
 # -- reporting -----------------------------------------------------------------------------

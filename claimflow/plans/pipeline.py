@@ -37,40 +37,56 @@ def default_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_dir(spark)}/claimflow/refresh/{digest}"
 
 
+def default_database(root: str) -> str:
+    """Catalog database that names the current tables published below ``root``."""
+    return f"claimflow_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's ``spark.checkpoint.dir``."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def one_row_per_consultation(table: DataFrame) -> None:
+    """Raise if a consultation id has several rows."""
+    repeated = table.groupBy("consultation_id").count().where("count > 1").count()
+    if repeated:
+        raise RuntimeError(f"{repeated} consultation ids have several rows")
+
+
+# Checks that a stage's rows must pass before they become its table.
+CHECKS = {FACTS: one_row_per_consultation}
+
+
 class Warehouse:
     """Lazily built stages over the raw tables in ``data_dir``.
 
     Stages are published tables: the current run's table where it exists, else built
-    and written first. ``new_run`` starts a new run if the last one is finished.
+    and written first. A ``refresh`` builds all of them anew.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, new_run: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, refresh: bool = False):
         self.spark = spark
         self.src = Sources(spark, data_dir)
         self._root = root
-        self._new_run = new_run
+        self._refresh = refresh
 
     @cached_property
     def store(self) -> TableStore:
         store = TableStore(self.spark, self._root or default_root(self.spark, self.src.data_dir))
-        store.begin_run(input_fingerprint(self.spark, self.src.data_dir), reuse_finished=not self._new_run)
+        store.begin_run(input_fingerprint(self.spark, self.src.data_dir), refresh=self._refresh)
         return store
 
     def table(self, name: str) -> DataFrame:
         """The stage ``name``: its published table, built and written first where the run lacks it."""
         if self.store.committed_path(name) is None:
-            self.store.publish(self.plan(name), name)
+            self.store.publish(self.plan(name), name, CHECKS.get(name))
         return self.store.read(name)
 
     def replace(self, name: str) -> DataFrame:
         """Build the stage ``name`` from its predecessors' tables and replace its table whole."""
-        self.store.publish(self.plan(name), name)
+        self.store.publish(self.plan(name), name, CHECKS.get(name))
         return self.store.read(name)
 
     def plan(self, name: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Each stage reads only the committed tables its predecessors wrote in the same run (see
 :class:`claimflow.plans.pipeline.Warehouse`). Rerunning after a stop resumes the run if
 the input files are unchanged and starts a new one if they differ. A run is finished
-only after its tables pass their checks.
+only after its tables pass their checks; then readers of their fixed names are switched to
+them (see :class:`claimflow.sources.publications.Publications`).
 """
 
 from __future__ import annotations
@@ -11,18 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans.pipeline import CODES, FACTS, FLAGS, LEDGER, MASTER, PORTAL, QUARANTINE, Warehouse
+from claimflow.plans.pipeline import CODES, FACTS, FLAGS, LEDGER, MASTER, PORTAL, QUARANTINE, Warehouse, default_database
+from claimflow.sources.publications import Publications
 from claimflow.sources.store import TableStore
 
 PUBLISHED = (LEDGER, FACTS, PORTAL, FLAGS, MASTER, CODES)
 
 
-def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None, stop_after: str | None = None) -> TableStore:
+def run_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None, stop_after: str | None = None, database: str | None = None
+) -> TableStore:
     """Run (or resume) a refresh and return its store. ``stop_after`` ends early after that stage.
 
-    Raises, and rejects the run, when a published table violates an invariant.
+    Raises, and rejects the run, when a published table violates an invariant. Otherwise
+    ``<database>.<table>`` names each new table; without a ``database`` its name follows from the
+    tables' folder.
     """
-    warehouse = Warehouse(spark, data_dir, root=root, new_run=True)
+    warehouse = Warehouse(spark, data_dir, root=root, refresh=True)
     for name in (*PUBLISHED, QUARANTINE):
         warehouse.table(name)
         if name == stop_after:
@@ -31,6 +37,9 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None, sto
     warehouse.store.finish_run(accepted=not bad)
     if bad:
         raise RuntimeError(f"refresh invariants violated: {bad}")
+    names = Publications(spark, warehouse.store.root, database or default_database(warehouse.store.root))
+    for name in PUBLISHED:
+        names.switch(warehouse.store.committed_path(name), name)
     return warehouse.store
 
 

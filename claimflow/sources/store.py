@@ -3,19 +3,22 @@
 Layout below ``root``::
 
     runs/<number>-<inputs>/<table>/attempt-<number>-<uuid>/   Parquet files and _SUCCESS
+    runs/<number>-<inputs>/_REFRESH                           a refresh began the run and rebuilds every table in it
     runs/<number>-<inputs>/_DONE                              the run is complete and checked
     runs/<number>-<inputs>/_REJECTED                          the run failed its checks
 
 ``<inputs>`` is a fingerprint of the input files, so tables made from different inputs
 never share a run. A table is *committed* once an attempt folder holds ``_SUCCESS``,
 which the output committer writes only after every task's files are in place; the
-newest committed attempt is the current table. Nothing is ever deleted or overwritten:
-a failed attempt simply stays uncommitted.
+newest committed attempt is the current table. A table with a check is written to a folder
+beside the attempts and moved there once it has passed. Nothing is ever deleted or
+overwritten: a failed attempt simply stays uncommitted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,45 +45,60 @@ class TableStore:
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(p) if s.isDirectory())
 
     # -- runs ---------------------------------------------------------------------------
-    def begin_run(self, inputs: str, reuse_finished: bool = False) -> str:
-        """Continue the newest run if it has the same inputs and is open, else start the next one.
+    def begin_run(self, inputs: str, refresh: bool = False) -> str:
+        """Continue the newest run if it has the same inputs, else start the next one.
 
-        ``reuse_finished`` continues a finished run too, for jobs that read or replace
-        single tables. A rejected run is never continued.
+        A ``refresh`` continues only an open run that a refresh began, as it rebuilds every table.
+        Jobs that read or replace single tables continue any run but a rejected one.
         """
         runs = [r for r in self._children(f"{self.root}/runs") if r.split("-")[0].isdigit()]
         run = runs[-1] if runs else None
-        if run is None or run.split("-", 1)[1] != inputs or self._closed(run, reuse_finished):
+        if run is None or run.split("-", 1)[1] != inputs or not self._continues(run, refresh):
             number = int(run.split("-")[0]) + 1 if run else 1
             run = f"{str(number).zfill(RUN_DIGITS)}-{inputs}"
         self.run_dir = f"{self.root}/runs/{run}"
         self._fs.mkdirs(self._Path(self.run_dir))
+        if refresh:
+            self._mark("_REFRESH")
         return self.run_dir
 
-    def _closed(self, run: str, reuse_finished: bool) -> bool:
-        folder = f"{self.root}/runs/{run}"
-        return self._exists(f"{folder}/_REJECTED") or (not reuse_finished and self._exists(f"{folder}/_DONE"))
+    def _continues(self, run: str, refresh: bool) -> bool:
+        has = lambda mark: self._exists(f"{self.root}/runs/{run}/{mark}")
+        return not has("_REJECTED") and (not refresh or (has("_REFRESH") and not has("_DONE")))
+
+    def _mark(self, name: str) -> None:
+        self._fs.create(self._Path(f"{self.run_dir}/{name}"), True).close()
 
     def finish_run(self, accepted: bool = True) -> None:
         """Close the run: complete, or rejected by its checks."""
-        self._fs.create(self._Path(f"{self.run_dir}/{'_DONE' if accepted else '_REJECTED'}"), True).close()
+        self._mark("_DONE" if accepted else "_REJECTED")
 
     # -- tables -------------------------------------------------------------------------
+    def _attempts(self, table: str) -> list[str]:
+        return [a for a in self._children(f"{self.run_dir}/{table}") if a.startswith("attempt-")]
+
     def committed_path(self, table: str) -> str | None:
         base = f"{self.run_dir}/{table}"
-        for attempt in reversed(self._children(base)):
+        for attempt in reversed(self._attempts(table)):
             if self._exists(f"{base}/{attempt}/_SUCCESS"):
                 return f"{base}/{attempt}"
         return None
 
-    def publish(self, df: DataFrame, table: str) -> str:
-        """Write ``df`` whole; it becomes the run's current ``table`` once the write commits."""
+    def publish(self, df: DataFrame, table: str, check: Callable[[DataFrame], None] | None = None) -> str:
+        """Write ``df`` whole; it becomes the run's current ``table`` once the write commits.
+
+        ``check`` gets the written rows first; if it raises, the current table stays as it was.
+        """
         if self.run_dir is None:
             raise RuntimeError("begin_run() first")
-        base = f"{self.run_dir}/{table}"
-        number = str(len(self._children(base)) + 1).zfill(RUN_DIGITS)
-        path = f"{base}/attempt-{number}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        base, unique = f"{self.run_dir}/{table}", uuid.uuid4().hex
+        path = f"{base}/attempt-{str(len(self._attempts(table)) + 1).zfill(RUN_DIGITS)}-{unique}"
+        written = f"{base}/_unchecked-{unique}" if check else path
+        df.write.mode("errorifexists").parquet(written)
+        if check:
+            check(self.spark.read.parquet(written))
+            if not self._fs.rename(self._Path(written), self._Path(path)):
+                raise OSError(f"could not move {written} to {path}")
         return path
 
     def read(self, table: str) -> DataFrame:

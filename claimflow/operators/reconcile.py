@@ -140,12 +140,11 @@ def claims_ledger(consultation: DataFrame, discharge_feed: DataFrame, invoice_fe
     return reconcile_claims(discharge_remapped(discharge_feed, id_map), invoice_remapped(invoice_feed, id_map))
 
 
-def received_before(feed: DataFrame, arrivals: DataFrame, own_id: str, old_id: str, day: dt.date) -> DataFrame:
-    """The feed rows first received before ``day``; rows that no dated delivery lists are among them.
+def with_arrival(feed: DataFrame, arrivals: DataFrame, own_id: str, old_id: str) -> DataFrame:
+    """Add ``received_on``, the day each feed row was first delivered; NULL where no dated delivery lists it.
 
     ``arrivals`` is the delivery log of this feed. A delivery is matched by the row's own id and
     old id as given, NULLs included.
     """
-    first = arrivals.groupBy(F.col("feed_id").alias("__id"), F.col("old_id").alias("__old")).agg(F.min("received_on").alias("__day"))
-    late = first.where(F.col("__day") >= F.lit(day))
-    return feed.join(late, F.col(own_id).eqNullSafe(F.col("__id")) & F.col(old_id).eqNullSafe(F.col("__old")), "left_anti")
+    first = arrivals.groupBy(F.col("feed_id").alias("__id"), F.col("old_id").alias("__old")).agg(F.min("received_on").alias("received_on"))
+    return feed.join(first, F.col(own_id).eqNullSafe(F.col("__id")) & F.col(old_id).eqNullSafe(F.col("__old")), "left").drop("__id", "__old")

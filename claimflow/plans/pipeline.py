@@ -37,6 +37,12 @@ def default_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_dir(spark)}/claimflow/refresh/{digest}"
 
 
+def delivered(src: Sources, feed: str) -> DataFrame:
+    """The ``discharge`` or ``invoice`` feed with ``received_on``, the day of each row's first delivery."""
+    own, old = {"discharge": ("consultation_id", "old_consultation_id"), "invoice": ("consult_id", "old_consult_id")}[feed]
+    return reconcile.with_arrival(src.table(f"{feed}_feed"), src.feed_arrival.where(F.col("feed") == feed), own, old)
+
+
 def default_database(root: str) -> str:
     """Catalog database that names the current tables published below ``root``."""
     return f"claimflow_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"

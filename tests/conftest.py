@@ -1,4 +1,5 @@
 import os
+import re
 import tempfile
 
 import pytest
@@ -36,3 +37,22 @@ def sf01(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def log_reads(monkeypatch):
+    """(log, share of its buckets that the plan reads) of every search for earlier rows, as searches happen."""
+    from claimflow.streaming.batchlog import KeyedLog
+
+    reads, find = [], KeyedLog.find
+
+    def watched(log, *keys):
+        found = find(log, *keys)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        pruned = re.search(r"PartitionFilters: \[.*?bucket#\d+ (?:=|IN|INSET) \(?([\d, ]+)", plan)
+        read = len(pruned[1].strip(", ").split(",")) if pruned else log.buckets if "FileScan" in plan else 0
+        reads.append((os.path.basename(log.path), read / log.buckets))
+        return found
+
+    monkeypatch.setattr(KeyedLog, "find", watched)
+    return reads

@@ -44,7 +44,7 @@ def seed_empty(spark, root):
         drop_file(spark, spark.createDataFrame([], SCHEMAS[n]), os.path.join(root, "in", f"{n}.parquet"), "empty")
 
 
-def test_ledger_stream_replaces_one_sided_rows(spark, tmp_path):
+def test_ledger_stream_replaces_one_sided_rows(spark, tmp_path, log_reads):
     root = str(tmp_path)
     seed_empty(spark, root)
     t = dt.datetime(2024, 1, 5, 3, 0)
@@ -79,6 +79,9 @@ def test_ledger_stream_replaces_one_sided_rows(spark, tmp_path):
     paired = third.where(F.col("consultation_id") == 7).collect()
     assert len(paired) == 1 and paired[0].invoice_id == "INV1" and paired[0].status_discharge == "SUCCESS"
     assert third.count() == 2
+    # Rows of other ids stay unread: the invoice without any id is never among those searched.
+    assert {log for log, _ in log_reads} == {"id_map", "discharges", "invoices"}
+    assert max(share for log, share in log_reads if log == "invoices") < 1
 
 
 def test_ledger_stream_in_parts_with_restarts(spark, odd_dir, tmp_path):
@@ -223,6 +226,27 @@ def test_fraud_flags_stream(spark, odd_dir, tmp_path):
     arrive_in_steps(spark, root, portal_rows(spark, odd_dir), run, batch)
 
 
+def test_flags_follow_a_consultation_that_moves_to_another_profile(spark, tmp_path, log_reads):
+    root = str(tmp_path)
+    day = dt.date(2024, 5, 3)
+    visit = lambda i, profile: (i, day, profile, "J00", "Success", None)
+    frame = lambda visits: spark.createDataFrame(visits, sj.PORTAL_FRAUD_SCHEMA)
+    others = [visit(i, f"other {i}") for i in range(100, 140)]
+    flagged, alerts = {}, {}
+    # Three visits of ann on one day; then one of them turns out to be bob's.
+    for step, visits in enumerate([others, [visit(i, "ann") for i in (1, 2, 3)], [visit(3, "bob")]]):
+        drop_file(spark, frame(visits), os.path.join(root, "in", "portal.parquet"), f"p{step}")
+        stream = lambda: sj.table_stream(spark, os.path.join(root, "in"), "portal", sj.PORTAL_FRAUD_SCHEMA)
+        flagged[step] = {r.consultation_id for r in sj.fraud_flags_stream(spark, stream(), f"{root}/flags", f"{root}/_flags").collect()}
+        if step < 2:
+            alerts[step] = {r.consultation_id for r in sj.same_day_alerts(spark, stream(), f"{root}/days", f"{root}/_days").collect()}
+    assert flagged == {0: set(), 1: {1, 2, 3}, 2: set()}
+    assert alerts == {0: set(), 1: {1, 2, 3}}
+    # Later batches read only the buckets of their own profiles and days.
+    last = {log: share for log, share in log_reads}
+    assert last.keys() == {"places", "rows", "visits"} and max(last.values()) < 0.5
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     """A table of several part files streams the same rows as one stored as a single file."""
     for name in FEEDS:

@@ -52,20 +52,14 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return shared.select("source", "source_size", F.least("cap", F.coalesce(F.col("weight") * F.col("level"), "cap")).alias("target"))
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """Decide how often the mix takes each document of ``(doc_id, text, source, ...)``.
-
-    Returns all columns with ``size`` (words; 0 for null texts), ``source_size``, ``target``
-    (words wanted of the source) and ``copies`` (0 to 2). Keys follow from doc_id and text, so
-    reruns agree. Each source's words differ from its target by at most half of one document.
-    Rows that are repeated count, and may be taken, each on its own.
-    """
+def _placed(docs: DataFrame, weight: Column) -> DataFrame:
+    """All columns of ``docs`` with ``__size``, ``__source_size``, ``__target`` and ``__copies``."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(9)), 11) + 0.5) / float(1 << 53)
-    keyed = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
-        "__key", F.pow(uniform, 1 / quality_weight("text"))
+    keyed = docs.withColumn("__size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
+        "__key", F.pow(uniform, 1 / weight)
     )
     keyed = keyed.withColumn("__band", F.least(F.floor(F.col("__key") * KEY_BANDS), F.lit(KEY_BANDS - 1)))
-    bands = checkpointed(keyed.groupBy("source", "__band").agg(F.sum("size").alias("band_size")))
+    bands = checkpointed(keyed.groupBy("source", "__band").agg(F.sum("__size").alias("band_size")))
 
     targets = source_targets(bands.groupBy("source").agg(F.sum("band_size").alias("source_size")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -80,21 +74,37 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         .agg(F.min("__band").alias("last_band"), F.max("before").alias("before"))
     )
     plan = plan.join(ends.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    plan = checkpointed(plan.withColumnRenamed("source", "__source"))
+    plan = checkpointed(plan.select(*(F.col(c).alias(f"__{c}") for c in plan.columns)))
 
     placed = keyed.join(plan, F.col("source").eqNullSafe(F.col("__source")))
-    sure = placed.where("__band <> last_band").withColumn("chosen", F.col("__band") > F.col("last_band"))
-    in_band = Window.partitionBy("source").orderBy(F.col("__key").desc(), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.col("before") + F.sum("size").over(in_band) - F.col("size") / 2
-    last = placed.where("__band = last_band").withColumn("chosen", filled <= F.col("rest"))
-    copies = (F.col("epochs") + F.col("chosen").cast("int")).cast("int")
-    return sure.unionByName(last).select(*docs.columns, "size", "source_size", "target", copies.alias("copies"))
+    sure = placed.where("__band <> __last_band").withColumn("__chosen", F.col("__band") > F.col("__last_band"))
+    in_band = Window.partitionBy("source").orderBy(F.col("__key").desc(), "doc_id", "__size").rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.col("__before") + F.sum("__size").over(in_band) - F.col("__size") / 2
+    last = placed.where("__band = __last_band").withColumn("__chosen", filled <= F.col("__rest"))
+    # Documents without words fit into any target, also a full one.
+    copies = F.least(F.col("__epochs") + F.col("__chosen").cast("int"), F.lit(int(MOST_EPOCHS))).cast("int")
+    return sure.unionByName(last).select(*docs.columns, "__size", "__source_size", "__target", copies.alias("__copies"))
+
+
+def mix_sources(docs: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Decide how often the mix takes each document of ``(doc_id, text, source, ...)``.
+
+    ``weight`` is above 0 and larger for documents to prefer, such as a quality score; without
+    one, :func:`quality_weight` of the text counts. Returns all columns with ``size`` (words; 0 for
+    null texts), ``source_size``, ``target`` (words wanted of the source) and ``copies`` (0 to 2),
+    which take the place of columns of these names. Keys follow from doc_id and text, so reruns
+    agree. Each source's words differ from its target by at most half of one document. Rows that
+    are repeated count, and may be taken, each on its own.
+    """
+    placed = _placed(docs, quality_weight("text") if weight is None else weight)
+    decided = ("size", "source_size", "target", "copies")
+    return placed.select(*(c for c in docs.columns if c not in decided), *(F.col(f"__{c}").alias(c) for c in decided))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of ``docs``."""
-    taken = mix_sources(docs).where("copies > 0")
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    taken = _placed(docs, quality_weight("text") if weight is None else weight).where("__copies > 0")
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow.llm.boosting import Forest, fit
 from claimflow.llm.labels import id_remainder, labelled_sample
@@ -93,6 +94,17 @@ def quality_scores(docs: DataFrame, forest: Forest) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_scorer(forest), f"doc_id {kind}, score double")
 
 
+def scored_documents(docs: DataFrame, forest: Forest, name: str) -> DataFrame:
+    """The documents with their quality score, 0 to 1, in a new column ``name``."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield batch.append_column(name, pa.array(forest.predict(statistics(batch.column("text")))))
+
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+
+
 def good_documents(docs: DataFrame, forest: Forest) -> DataFrame:
     """The documents whose score is at least 0.5, all columns unchanged."""
 

@@ -94,9 +94,10 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, seed: int = 3) -> DataFram
     """Shuffle ``(doc_id, text, ...)`` into ``shards`` shards whose row counts differ by one at most.
 
     Returns all columns with ``shard`` (from 0) and ``slot`` (position in the shard, gapless
-    from 0). Order follows from hashes of doc_id and text, so reruns agree; repeated rows
+    from 0), which take the place of columns of these names. Order follows from hashes of doc_id and text, so reruns agree; repeated rows
     are interchangeable. Nulls count as values of their own.
     """
+    docs = docs.drop("shard", "slot")
     rows = docs.count()
     part_count = max(SHARDS, math.ceil(rows / PART_ROWS))
     slice_bits = max(0, math.ceil(math.log2(max(1.0, rows / shards / PART_ROWS))))

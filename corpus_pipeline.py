@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.decontamination import without_benchmark
 from claimflow.llm.mixing import mixed_documents
 from claimflow.llm.near_duplicates import without_near_duplicates
-from claimflow.llm.quality import fit_quality, good_documents
+from claimflow.llm.quality import fit_quality, good_documents, scored_documents
 from claimflow.llm.sharding import shard_rows
 from claimflow.session import shared_dir
 
@@ -36,8 +36,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's documents as often as its target size asks for."""
-    return mixed_documents(docs)
+    """Take each source's documents as often as its target size asks for, those of higher quality first."""
+    forest = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), held_out=F.lit(False))
+    scored = scored_documents(docs, forest, "__quality")
+    return mixed_documents(scored, 0.1 + 0.9 * F.col("__quality")).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

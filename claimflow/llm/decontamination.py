@@ -28,8 +28,8 @@ from claimflow.llm.tokens import LETTERS, Words, grams, hashed_words, mix, text_
 
 # An item is found where the text differs from it by up to this share of its words.
 EDIT_SHARE = 0.25
-# Shorter items occur with small edits by chance, so only exact copies of them count.
-MIN_WORDS = 8
+# Shorter items occur with small edits by chance, so by default only exact copies of them count.
+EXACT_BELOW = 8
 # Items looked for in one pass over the documents; bounds what is sent to the workers.
 ITEMS_PER_PASS = 20_000
 
@@ -37,6 +37,8 @@ WALKS = 8
 # Pairs of steps compared per walk.
 SAMPLES = 24
 _FILTER_BITS = 22
+# Words of documents that may hold an item, gathered before they are embedded together.
+WORDS_AT_ONCE = 4_000_000
 
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 # Ideographic and full-width punctuation.
@@ -45,8 +47,21 @@ _WIDE_MARKS = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}\x{FF01}-\x{F
 _WIDE_BYTES = bytes([0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
 
 
+def _without_marks(texts: pa.Array) -> pa.Array:
+    """The texts with spaces for Latin-1 and general punctuation and for Unicode spaces, such as no-break ones."""
+    data, offsets = text_bytes(texts)
+    data = np.append(data, np.zeros(2, np.uint8))
+    two, three = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+    # All of U+0080 to U+00BF but the letters among them, and U+2000 to U+207F.
+    two = two[~np.isin(data[two + 1], (0xAA, 0xB5, 0xBA))]
+    three = three[(data[three + 1] == 0x80) | (data[three + 1] == 0x81)]
+    data[np.concatenate([two, two + 1, three, three + 1, three + 2])] = 0x20
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+
+
 def compared_words(texts: pa.Array) -> Iterator[Words]:
     """Hashed words of all rows as items and documents are compared by them."""
+    texts = _without_marks(texts)
     data = text_bytes(texts)[0].tobytes()
     if any(byte in data for byte in _WIDE_BYTES):
         texts = pc.replace_substring_regex(texts.cast(pa.large_string()), _WIDE_MARKS, " ")
@@ -142,13 +157,9 @@ class _Group:
                 found.append((order[place] << 40) + np.repeat(starts[hit], n))
         return np.unique(np.concatenate(found))
 
-    def matches(self, words: np.ndarray, doc_starts: np.ndarray, doc_ends: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(row, item_id, first word, edits) of the items found in the rows of a batch."""
-        starts = self.windows(pairs, doc_ends)
-        if not len(starts):
-            return
+    def matches(self, words: np.ndarray, doc_starts: np.ndarray, doc_ends: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(document, item_id, first word, edits) of the items found in windows that begin at ``starts``."""
         row = np.searchsorted(doc_ends, starts, side="right")
-        starts, row = starts[starts < doc_ends[-1]], row[starts < doc_ends[-1]]
         found = self.candidates(words, starts, doc_ends[row])
         item, start = found >> 40, found & ((1 << 40) - 1)
         for i in np.unique(item):
@@ -183,7 +194,7 @@ class _Phrases:
         self.maybe = np.zeros(1 << _FILTER_BITS, np.bool_)
         self.maybe[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def matches(self, words: np.ndarray, doc_starts: np.ndarray, doc_ends: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def matches(self, words: np.ndarray, doc_starts: np.ndarray, doc_ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(row, item_id, first word, 0) of the items found in the rows of a batch, each where it first occurs."""
         keys = grams(words, self.size)
         at = np.flatnonzero(self.maybe[keys >> np.uint64(64 - _FILTER_BITS)])
@@ -196,36 +207,78 @@ class _Phrases:
                 yield int(row[i]), item_id, int(at[i] - doc_starts[row[i]]), 0
 
 
-def _groups(items: pa.Table) -> list[_Group | _Phrases]:
+def _groups(items: pa.Table, exact_below: int) -> list[_Group | _Phrases]:
     by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
     short: dict[int, list[tuple[int, np.ndarray]]] = {}
     ids = items["item_id"].to_pylist()
     for w in compared_words(items["text"].combine_chunks()):
         for i, (start, end) in enumerate(zip(w.starts, w.ends), w.first):
-            if end - start >= MIN_WORDS:
+            if end - start >= max(exact_below, 2):
                 by_length.setdefault(int(math.log(end - start, 1.2)), []).append((ids[i], w.hashes[start:end]))
             elif end > start:
                 short.setdefault(int(end - start), []).append((ids[i], w.hashes[start:end]))
     return [*(_Group(group) for group in by_length.values()), *(_Phrases(size, group) for size, group in short.items())]
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[_Group | _Phrases]]:
+def _passes(benchmark: DataFrame, exact_below: int) -> Iterator[list[_Group | _Phrases]]:
     """The items in groups, a bounded number for each pass over the documents."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
     for i in range(passes):
-        yield _groups(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).distinct().toArrow())
+        yield _groups(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).distinct().toArrow(), exact_below)
+
+
+class _Gathered:
+    """Documents that may hold an item of one group, kept until there are enough to search together."""
+
+    def __init__(self, group: _Group):
+        self.group = group
+        self.clear()
+
+    def clear(self) -> None:
+        self.words, self.rows, self.sizes, self.starts, self.size = [], [], [], [], 0
+
+    def add(self, w: Words, pairs: np.ndarray) -> None:
+        starts = self.group.windows(pairs, w.ends)
+        starts = starts[starts < w.ends[-1]]
+        if not len(starts):
+            return
+        rows, place = np.unique(np.searchsorted(w.ends, starts, side="right"), return_inverse=True)
+        sizes = w.ends[rows] - w.starts[rows]
+        begins = np.cumsum(sizes) - sizes
+        self.starts.append(starts - w.starts[rows][place] + begins[place] + self.size)
+        self.words += [w.hashes[w.starts[r] : w.ends[r]] for r in rows]
+        self.rows.append(rows + w.first)
+        self.sizes.append(sizes)
+        self.size += int(sizes.sum())
+
+    def matches(self) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item_id, first word, edits) of the items found in the gathered documents, which are let go."""
+        if self.size:
+            rows, sizes = np.concatenate(self.rows), np.concatenate(self.sizes)
+            ends = np.cumsum(sizes)
+            for place, *match in self.group.matches(np.concatenate(self.words), ends - sizes, ends, np.concatenate(self.starts)):
+                yield int(rows[place]), *match
+        self.clear()
 
 
 def _found(texts: pa.Array, groups: list[_Group | _Phrases]) -> Iterator[tuple[int, int, int, int]]:
     """(row, item_id, first word, edits) of every item in a batch of texts."""
+    gathered = [_Gathered(group) for group in groups if isinstance(group, _Group)]
+    phrases = [group for group in groups if isinstance(group, _Phrases)]
     for w in compared_words(texts):
         if len(w.hashes):
             pairs = np.append(grams(w.hashes, 2), np.uint64(0))
             pairs[w.ends[w.ends > 0] - 1] = 0
-            for group in groups:
-                for row, *match in group.matches(w.hashes, w.starts, w.ends, pairs):
+            for group in phrases:
+                for row, *match in group.matches(w.hashes, w.starts, w.ends):
                     yield row + w.first, *match
+            for documents in gathered:
+                documents.add(w, pairs)
+                if documents.size >= WORDS_AT_ONCE:
+                    yield from documents.matches()
+    for documents in gathered:
+        yield from documents.matches()
 
 
 def _finder(groups: list[_Group | _Phrases]):
@@ -250,23 +303,25 @@ def _cleaner(groups: list[_Group | _Phrases]):
     return clean
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Benchmark items ``(item_id, text)`` that occur in documents ``(doc_id, text, ...)``.
 
     Returns one row per document row and item: ``doc_id``, ``item_id``, ``first_word`` (about
     where the passage begins, in words) and ``edits`` (word edits between passage and item).
     Null and empty texts hold nothing; items that are null or have no words are not looked for.
-    Items under ``MIN_WORDS`` words are found where all their words occur in order, unedited. Large benchmarks take several passes over the documents.
+    Items are found with up to a quarter of their words edited; those of fewer than ``exact_below``
+    words where all their words occur in order, unedited. Large benchmarks take several passes over
+    the documents.
     """
     kind, found = docs.schema["doc_id"].dataType.simpleString(), []
-    for groups in _passes(benchmark):
+    for groups in _passes(benchmark, exact_below):
         found.append(docs.select("doc_id", "text").mapInArrow(_finder(groups), f"doc_id {kind}, item_id long, first_word long, edits long"))
     return reduce(DataFrame.unionByName, found)
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, all columns unchanged."""
-    for groups in _passes(benchmark):
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """The documents that hold no benchmark item as :func:`benchmark_passages` finds them, all columns unchanged."""
+    for groups in _passes(benchmark, exact_below):
         docs = docs.mapInArrow(_cleaner(groups), docs.schema)
     return docs
 

@@ -9,10 +9,11 @@ arrays into memory and looks up whole batches of documents at once.
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -29,10 +30,14 @@ from claimflow.session import shared_dir
 PART_BYTES = 16 << 20
 # Word pairs gathered in a task before they are counted and sent on.
 PAIRS_AT_ONCE = 2_000_000
+# Files that a worker keeps mapped; systems limit both open files and mappings.
+OPEN_FILES = 400
+# Files in one folder.
+FOLDER_FILES = 4096
 
 # Words are known by 48 bits of their hash. These two stand for the edges of a text.
 START, END = 0, 1
-_WORD_FIELDS = [("count", "<u8"), ("before", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")]
+_WORD_FIELDS = [(name, "<u8") for name in ("count", "before", "once", "twice", "more")]
 
 
 class Model(NamedTuple):
@@ -61,8 +66,19 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _part(key: np.ndarray, bits: int, parts: int) -> np.ndarray:
-    """Part of keys of that many bits, by their highest 16."""
-    return ((key >> np.uint64(bits - 16)) * np.uint64(parts)) >> np.uint64(16)
+    """Part of keys of that many bits, by their highest 32; larger keys have no smaller part."""
+    return ((key >> np.uint64(bits - 32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def _groups(part: np.ndarray) -> np.ndarray:
+    """Where each run of equal parts begins, and the end of the last."""
+    return np.append(np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1))), len(part))
+
+
+def _binary(data: bytes, width: int, cuts: np.ndarray) -> pa.Array:
+    """One binary value per group of items of ``width`` bytes."""
+    offsets = pa.py_buffer((cuts * width).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(data)])
 
 
 def _sequences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,12 +106,13 @@ def _counter(parts: int):
     def counted(pending: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         before, word = (np.concatenate(x) for x in zip(*pending))
         keys, at, count = _summed(_pair_keys(before, word), np.ones(len(word), np.uint32))
-        cuts = np.searchsorted(_part(keys, 64, parts), np.arange(parts + 1))
-        for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if a < b:
-                order = np.argsort(before[at[a:b]]) + a
-                packed = [_pack(before[at[order]]), _pack(word[at[order]]), count[order].astype("<u4").tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (part, *packed)], names=["part", "before", "word", "count"])
+        part = _part(keys, 64, parts)
+        # Pairs of one first word lie together, which compresses well.
+        order = np.argsort((part << np.uint64(32)) | (before[at] >> np.uint64(16)))
+        cuts, at = _groups(part), at[order]
+        packed = [_binary(_pack(x[at]), 6, cuts) for x in (before, word)]
+        counts = _binary(count[order].astype("<u4").tobytes(), 4, cuts)
+        yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]].astype(np.int64)), *packed, counts], names=["part", "before", "word", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
@@ -113,13 +130,36 @@ def _counter(parts: int):
     return count
 
 
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array so that readers and repeated attempts only ever see it whole."""
-    os.makedirs(folder, exist_ok=True)
-    attempt = f"{folder}/.{name}-{uuid.uuid4().hex}"
+def _path(folder: str, name: str, part: int) -> str:
+    return f"{folder}/{name}-{part // FOLDER_FILES}/{part}"
+
+
+def _save(folder: str, name: str, part: int, *arrays: np.ndarray) -> None:
+    """Write a part's arrays to one file, so that readers and repeated attempts only ever see it whole."""
+    path = _path(folder, name, part)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    attempt = f"{path}-{uuid.uuid4().hex}"
     with open(attempt, "wb") as f:
-        np.save(f, array)
-    os.replace(attempt, f"{folder}/{name}.npy")
+        for array in arrays:
+            np.save(f, array)
+    os.replace(attempt, path)
+
+
+@lru_cache(maxsize=OPEN_FILES)
+def _mapped(folder: str, name: str, part: int) -> list[np.ndarray] | None:
+    """The arrays of a part, mapped into memory until files used later take their place."""
+    path = _path(folder, name, part)
+    if not os.path.exists(path):
+        return None
+    with open(path, "rb") as f:
+        data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+    arrays = []
+    while data.tell() < len(data):
+        np.lib.format.read_magic(data)
+        shape, _, kind = np.lib.format.read_array_header_1_0(data)
+        arrays.append(np.frombuffer(data, kind, shape[0], data.tell()))
+        data.seek(arrays[-1].nbytes, os.SEEK_CUR)
+    return arrays
 
 
 def _joined(table: pa.Table, name: str) -> bytes:
@@ -136,23 +176,23 @@ def _pair_writer(folder: str, parts: int):
         bucket = (keys >> np.uint64(32)) & np.uint64(0xFFFF)
         # Parts hold a range of keys, so buckets can wrap round; sorting by the low 48 bits undoes it.
         order = np.argsort(keys & np.uint64(0xFFFFFFFFFFFF))
-        _save(folder, f"pairs-{part}", (keys[order] & np.uint64(0xFFFFFFFF)).astype("<u4"))
-        _save(folder, f"counts-{part}", np.minimum(count[order], 0xFFFFFFFF).astype("<u4"))
-        _save(folder, f"buckets-{part}", np.searchsorted(bucket[order], np.arange(65537)).astype("<u8"))
+        starts = np.searchsorted(bucket[order], np.arange(65537)).astype("<u8")
+        # Counts take as many bytes as the part's largest one needs.
+        smallest = np.min_scalar_type(count.max())
+        _save(folder, "pairs", part, starts, (keys[order] & np.uint64(0xFFFFFFFF)).astype("<u4"), count[order].astype(smallest))
 
         ones = np.ones(len(count), np.uint64)
         zeros = np.zeros(len(count), np.uint64)
         followers = [(count == 1).astype(np.uint64), (count == 2).astype(np.uint64), (count > 2).astype(np.uint64)]
         columns = [np.concatenate(x) for x in ((count, zeros), (ones, zeros), *((zeros, f) for f in followers))]
         ids, _, *sums = _summed(np.concatenate([word, before]), *columns)
-        cuts = np.searchsorted(_part(ids, 48, parts), np.arange(parts + 1))
-        rows = []
-        for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if a < b:
-                values = {name: s[a:b].astype(kind).tobytes() for (name, kind), s in zip(_WORD_FIELDS, sums)}
-                rows.append({"part": p, "word": _pack(ids[a:b]), "three": 0, "four": 0, **values})
-        rows[0] |= {"three": int((count == 3).sum()), "four": int((count == 4).sum())}
-        return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("three", pa.int64()), ("four", pa.int64()), ("word", pa.binary()), *((n, pa.binary()) for n, _ in _WORD_FIELDS)]))
+        to = _part(ids, 48, parts)
+        cuts = _groups(to)
+        # The part's numbers of pairs seen three and four times travel with its first row.
+        of_part = [np.append(int((count == k).sum()), np.zeros(len(cuts) - 2, np.int64)) for k in (3, 4)]
+        values = [_binary(x.astype(kind).tobytes(), 8, cuts) for (_, kind), x in zip(_WORD_FIELDS, sums)]
+        columns = [pa.array(to[cuts[:-1]].astype(np.int64)), *map(pa.array, of_part), _binary(_pack(ids), 6, cuts), *values]
+        return pa.table(columns, names=["part", "three", "four", "word", *(name for name, _ in _WORD_FIELDS)])
 
     return write
 
@@ -169,8 +209,7 @@ def _word_writer(folder: str):
         values = np.zeros(len(ids), dtype=_WORD_FIELDS)
         for (name, _), s in zip(_WORD_FIELDS, sums):
             values[name] = s
-        _save(folder, f"words-{part}", ids)
-        _save(folder, f"values-{part}", values)
+        _save(folder, "words", part, ids, values)
         before = values["before"]
         totals = [sum(table["three"].to_pylist()), sum(table["four"].to_pylist()), values["count"].sum(), (before > 0).sum(), before.sum(dtype=np.uint64)]
         totals += [values["once"].sum(dtype=np.uint64), values["twice"].sum(dtype=np.uint64), *((before == k).sum() for k in (1, 2, 3, 4))]
@@ -198,7 +237,7 @@ def fit_language_model(docs: DataFrame) -> Model:
     """Count the model over the whole texts of ``docs``; its arrays stay in the shared folder."""
     folder = local_folder(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = min(1 << 16, 8 + size // PART_BYTES)
+    parts = 8 + size // PART_BYTES
     pairs = docs.select("text").mapInArrow(_counter(parts), "part long, before binary, word binary, count binary")
     values = ", ".join(f"{n} binary" for n, _ in _WORD_FIELDS)
     words = pairs.groupBy("part").applyInArrow(_pair_writer(folder, parts), f"part long, three long, four long, word binary, {values}")
@@ -213,26 +252,23 @@ def fit_language_model(docs: DataFrame) -> Model:
     )
 
 
-@cache
-def _mapped(folder: str, name: str) -> np.ndarray | None:
-    path = f"{folder}/{name}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
-
 def _by_part(keys: np.ndarray, bits: int, parts: int) -> Iterator[tuple[int, slice]]:
-    cuts = np.searchsorted(_part(keys, bits, parts), np.arange(parts + 1))
-    return ((p, slice(a, b)) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b)
+    """The parts of sorted keys, each with its slice of them."""
+    part = _part(keys, bits, parts)
+    cuts = _groups(part)
+    return ((int(part[a]), slice(a, b)) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
 
 
 def _word_values(model: Model, ids: np.ndarray) -> np.ndarray:
     """What the model holds on sorted word ids; zeros for unknown ones."""
     out = np.zeros(len(ids), dtype=_WORD_FIELDS)
     for part, at in _by_part(ids, 48, model.parts):
-        known = _mapped(model.folder, f"words-{part}")
-        if known is not None:
+        found = _mapped(model.folder, "words", part)
+        if found:
+            known, values = found
             place = np.minimum(np.searchsorted(known, ids[at]), len(known) - 1)
             found = np.flatnonzero(known[place] == ids[at])
-            out[at.start + found] = _mapped(model.folder, f"values-{part}")[place[found]]
+            out[at.start + found] = values[place[found]]
     return out
 
 
@@ -240,10 +276,10 @@ def _pair_counts(model: Model, keys: np.ndarray) -> np.ndarray:
     """How often pairs were seen, by their sorted keys."""
     out = np.zeros(len(keys), np.float64)
     for part, at in _by_part(keys, 64, model.parts):
-        buckets = _mapped(model.folder, f"buckets-{part}")
-        if buckets is None:
+        arrays = _mapped(model.folder, "pairs", part)
+        if not arrays:
             continue
-        pairs = _mapped(model.folder, f"pairs-{part}")
+        buckets, pairs, counts = arrays
         bucket, rest = ((keys[at] >> np.uint64(32)) & np.uint64(0xFFFF)).astype(np.int64), keys[at] & np.uint64(0xFFFFFFFF)
         low, end = buckets[bucket].astype(np.int64), buckets[bucket + 1].astype(np.int64)
         high = end.copy()
@@ -252,7 +288,7 @@ def _pair_counts(model: Model, keys: np.ndarray) -> np.ndarray:
             less = open_ & (pairs[np.minimum(middle, len(pairs) - 1)] < rest)
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
         found = np.flatnonzero((low < end) & (pairs[np.minimum(low, len(pairs) - 1)] == rest))
-        out[at.start + found] = _mapped(model.folder, f"counts-{part}")[low[found]]
+        out[at.start + found] = counts[low[found]]
     return out
 
 

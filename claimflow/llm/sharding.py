@@ -3,7 +3,8 @@
 Rows lie in parts. How many rows go from each part to each shard is drawn first, as a
 uniform permutation of all rows would have it, with every shard's size fixed. Then each part
 is permuted and dealt out by those counts, and each shard permuted again. Parts and the
-slices of shards have a bounded number of rows, so no task ever sorts a whole shard.
+slices of shards have about ``PART_ROWS`` rows, so no task sorts a whole shard, unless one
+row is repeated so often: copies equal in doc_id and text share a part.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 SHARDS = 8
 PART_ROWS = 50_000
+# Each node of the tree of parts has up to 2 ** FAN_OUT_BITS children.
+FAN_OUT_BITS = 6
 
 
 def _let(value: Column, body) -> Column:
@@ -57,19 +60,34 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
     return _let(F.struct(*(c.cast("long").alias(name) for name, c in fields.items()), uniform.alias("u")), invert)
 
 
-def communication_matrix(parts: DataFrame, shards: int, seed: int) -> DataFrame:
+def communication_matrix(parts: DataFrame, part_count: int, shards: int, seed: int) -> DataFrame:
     """Rows that each ``(part, n)`` sends to each shard, as ``(part, sent array<long>)``.
 
-    Shard sizes differ by one at most. One small row holds all part sizes.
+    Parts are numbered below ``part_count``. Shard sizes differ by one at most. The parts form a
+    tree: each node deals the rows that it sends to the shards out to its up to 64 children, which
+    has the same distribution as one draw over all parts, and the nodes of a level draw in parallel.
     """
-    every = parts.agg(F.sum("n").alias("rows"), F.array_sort(F.collect_list(F.struct("part", "n"))).alias("parts"))
-    room = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.floor((F.col("rows") + s) / shards).cast("long"))
+    levels = [parts.select(F.col("part").cast("long").alias("part"), "n")]
+    while part_count > 1:
+        part_count = (part_count + (1 << FAN_OUT_BITS) - 1) >> FAN_OUT_BITS
+        levels.append(levels[-1].groupBy(F.shiftright("part", FAN_OUT_BITS).alias("part")).agg(F.sum("n").alias("n")))
+    room = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.floor((F.col("n") + s) / shards).cast("long"))
+    dealt = levels.pop().select("part", room.alias("sent"))
+    while levels:
+        dealt = _dealt_to_children(dealt, levels.pop(), shards, F.lit(seed), F.lit(len(levels)))
+    return dealt
+
+
+def _dealt_to_children(nodes: DataFrame, children: DataFrame, shards: int, seed: Column, level: Column) -> DataFrame:
+    """Split what each node sends to the shards among its children, who send ``n`` rows each."""
+    families = children.groupBy(F.shiftright("part", FAN_OUT_BITS).alias("node")).agg(F.array_sort(F.collect_list(F.struct("part", "n"))).alias("parts"))
+    every = families.join(nodes.select(F.col("part").alias("node"), F.col("sent").alias("room")), "node")
     nothing = F.array().cast("array<long>")
 
     def deal(state: Column, part: Column) -> Column:
         def to_shard(s: Column, shard: Column) -> Column:
             left = F.element_at(state["room"], shard + 1)
-            uniform = (F.shiftrightunsigned(F.xxhash64(part["part"], shard, F.lit(seed)), 11) + 0.5) / float(1 << 53)
+            uniform = (F.shiftrightunsigned(F.xxhash64(part["part"], shard, seed, level), 11) + 0.5) / float(1 << 53)
             return _let(
                 hypergeometric(s["room"], left, s["rows"], uniform),
                 lambda k: F.struct((s["rows"] - k).alias("rows"), (s["room"] - left).alias("room"), F.concat(s["sent"], F.array(k)).alias("sent")),
@@ -86,7 +104,7 @@ def communication_matrix(parts: DataFrame, shards: int, seed: int) -> DataFrame:
             ),
         )
 
-    start = F.struct(room.alias("room"), F.array().cast("array<struct<part:long,sent:array<long>>>").alias("dealt"))
+    start = F.struct("room", F.array().cast("array<struct<part:long,sent:array<long>>>").alias("dealt"))
     return every.select(F.inline(F.aggregate("parts", start, deal)["dealt"]))
 
 
@@ -94,8 +112,8 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, seed: int = 3) -> DataFram
     """Shuffle ``(doc_id, text, ...)`` into ``shards`` shards whose row counts differ by one at most.
 
     Returns all columns with ``shard`` (from 0) and ``slot`` (position in the shard, gapless
-    from 0), which take the place of columns of these names. Order follows from hashes of doc_id and text, so reruns agree; repeated rows
-    are interchangeable. Nulls count as values of their own.
+    from 0), which take the place of columns of these names. Order follows from hashes of doc_id
+    and text, so reruns agree; repeated rows are interchangeable. Nulls count as values of their own.
     """
     docs = docs.drop("shard", "slot")
     rows = docs.count()
@@ -104,7 +122,7 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, seed: int = 3) -> DataFram
     key = F.xxhash64("doc_id", "text", F.lit(seed))
     keyed = docs.withColumn("__first", key).withColumn("__part", F.pmod(F.xxhash64("__first"), F.lit(part_count)))
     keyed = keyed.withColumn("__second", F.xxhash64("__first", F.lit(seed)))
-    matrix = communication_matrix(keyed.groupBy(F.col("__part").alias("part")).agg(F.count("*").alias("n")), shards, seed)
+    matrix = communication_matrix(keyed.groupBy(F.col("__part").alias("part")).agg(F.count("*").alias("n")), part_count, shards, seed)
     ends = F.transform("sent", lambda x, i: F.aggregate(F.slice("sent", F.lit(1), i + 1), F.lit(0).cast("long"), lambda a, b: a + b))
     matrix = matrix.select(F.col("part").alias("__part"), ends.alias("__ends"))
 

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 TOP = 5
 SCALE = 256
-BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 2048
+# Vectors or queries that meet in one task: a 64th of the table between these bounds. Every vector
+# is copied once per block of queries, and every query once per block of vectors.
+SMALLEST_BLOCK, LARGEST_BLOCK = 1 << 13, 1 << 16
+# Vectors scored at a time, so that their postings stay in the processor's cache.
+SLICE_VECTORS = 1 << 13
 # Non-essential terms probed between two looks at which vectors still compete.
 PROBES = 8
 
@@ -73,23 +76,35 @@ def max_score(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np
 
 def _search(top: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        query_ids, found = queries["vec_id"].to_numpy(), []
         if len(queries) and len(vectors):
             width = max(1, *(int(t["vector"].combine_chunks().value_lengths().to_numpy().max()) for t in (queries, vectors)))
-            exact, asked = _matrix(vectors["vector"], width), _matrix(queries["vector"], width)
-            postings, ids = exact.astype(np.float64), vectors["vec_id"].to_numpy()
-            low, high = postings.min(axis=1), postings.max(axis=1)
-            for query_id, query in zip(queries["vec_id"].to_numpy(), asked.T):
-                places = max_score(query.astype(np.float64), postings, low, high, ids == query_id, top)
-                scores = query @ exact[:, places]
-                best = np.lexsort((ids[places], -scores))[:top]
-                found.append((np.full(len(best), query_id), ids[places[best]], scores[best]))
+            asked = np.ascontiguousarray(_matrix(queries["vector"], width).T)
+            for at in range(0, len(vectors), SLICE_VECTORS):
+                part = vectors.slice(at, SLICE_VECTORS)
+                exact, ids = _matrix(part["vector"], width), part["vec_id"].to_numpy()
+                postings = exact.astype(np.float64)
+                low, high = postings.min(axis=1), postings.max(axis=1)
+                for query_id, query in zip(query_ids, asked):
+                    places = max_score(query.astype(np.float64), postings, low, high, ids == query_id, top)
+                    scores = query @ exact[:, places]
+                    best = np.lexsort((ids[places], -scores))[:top]
+                    found.append((np.full(len(best), query_id), ids[places[best]], scores[best]))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-        return pa.table([pa.array(c.astype(np.int64)) for c in columns], names=["query_id", "vec_id", "score"])
+        query_id, vec_id, score = columns
+        order = np.lexsort((vec_id, -score, query_id))
+        # The best of all slices: rows that have fewer than ``top`` better ones of their query.
+        first = np.searchsorted(query_id[order], query_id[order])
+        order = order[np.arange(len(order)) - first < top]
+        return pa.table([pa.array(c[order].astype(np.int64)) for c in columns], names=["query_id", "vec_id", "score"])
 
     return search
 
 
+def _blocks(rows: int) -> int:
+    return max(1, math.ceil(rows / min(LARGEST_BLOCK, max(SMALLEST_BLOCK, rows // 64))))
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` largest integer inner products of every query with all vectors but its own.
 
@@ -98,9 +113,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
     vec_id. A vec_id that is repeated among the queries asks once, with its smallest vector;
     repeated rows of ``vectors`` each count. Sums must fit 53 bits.
     """
-    found, asked = quantised(vectors), quantised(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    blocks = max(1, math.ceil(vectors.count() / BLOCK_VECTORS))
-    groups = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+    asked = quantised(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    # More than ``top`` copies of a row can't be among the best, so a row repeated often fills no block.
+    copies = F.explode(F.array_repeat("vector", F.least("copies", F.lit(top)).cast("int")))
+    found = quantised(vectors).groupBy("vec_id", "vector").agg(F.count("*").alias("copies")).select("vec_id", copies.alias("vector"))
+    blocks, groups = _blocks(vectors.count()), _blocks(queries.count())
     spread = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     by_block = found.withColumn("block", spread(blocks)).withColumn("group", every(groups)).groupBy("block", "group")

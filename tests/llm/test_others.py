@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from claimflow.llm import vector_search
 from claimflow.llm.chat_format import PART_TURNS, rotate_perspectives
 from claimflow.llm.url_filter import judge_urls
 from claimflow.llm.vector_search import top_matches
@@ -55,6 +56,23 @@ def test_best_matches_equal_brute_force(spark):
     assert top_matches(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_matches_of_many_blocks_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SMALLEST_BLOCK", 50)
+    monkeypatch.setattr(vector_search, "LARGEST_BLOCK", 50)
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-9, 9, (300, 8))
+    ids = np.arange(300)
+    # One row is repeated more often than a query has matches, another one twice.
+    ids, vectors = np.concatenate([ids, [7] * 90, [8]]), np.concatenate([vectors, [vectors[7]] * 90, [vectors[8]]])
+    frame = spark.createDataFrame([(int(i), (v / 256).tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    expected = []
+    for i in range(0, 300, 3):
+        scores, others = vectors @ vectors[i], np.flatnonzero(ids != i)
+        best = others[np.lexsort((ids[others], -scores[others]))][:5]
+        expected += [(i, rank, ids[j], scores[j]) for rank, j in enumerate(best, 1)]
+    assert sorted(map(tuple, top_matches(frame, frame.where("vec_id % 3 = 0")).collect())) == expected
+
+
 def test_each_participant_is_the_assistant_once(spark):
     # A conversation invented for this test.
     said = [("system", "Be kind"), ("ann", "Hi <|end|>"), ("bob", "Hello"), (None, "Who?"), ("ann", None)]

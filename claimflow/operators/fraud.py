@@ -49,14 +49,17 @@ def _within(later, earlier, days: int):
     return earlier.isNotNull() & later.isNotNull() & (F.datediff(later, earlier) <= days)
 
 
-def _burst_dates(rows: DataFrame, key: str, days: int) -> DataFrame:
-    """Flagged ``(profile_id, key, date)`` of the burst rule; each at most once."""
+def _burst_dates(rows: DataFrame, key: str, days: int, few_keys: bool) -> DataFrame:
+    """Flagged ``(profile_id, key, date)`` of the burst rule; each at most once.
+
+    Date groups are spread by profile and key, so that a profile with very many keys doesn't fill
+    one task. With ``few_keys`` a profile has few groups a day, and keeping it whole saves shuffles.
+    """
     by_key = Window.partitionBy("profile_id", key)
     in_order = by_key.orderBy(F.col("date").asc_nulls_first())
+    g = rows.groupBy("profile_id", key, "date").agg(F.count(F.lit(1)).alias("n"))
     g = (
-        rows.groupBy("profile_id", key, "date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .repartition("profile_id")
+        (g.repartition("profile_id") if few_keys else g)
         .withColumn("d1", F.lag("date", 1).over(in_order))
         # d2 of a group's first row: one group back if that group has 2+ rows, else two back.
         .withColumn("d2", F.when(F.lag("n", 1).over(in_order) >= 2, F.col("d1")).otherwise(F.lag("date", 2).over(in_order)))
@@ -78,7 +81,7 @@ def _burst_dates(rows: DataFrame, key: str, days: int) -> DataFrame:
     return g.where(F.array_contains("flagged", F.col("date"))).select("profile_id", key, "date")
 
 
-def burst_rows(rows: DataFrame, key: str, days: int = BURST_DAYS) -> DataFrame:
+def burst_rows(rows: DataFrame, key: str, days: int = BURST_DAYS, few_keys: bool = False) -> DataFrame:
     """The ``rows`` that the burst rule flags.
 
     ``rows`` has one row per (consultation, key value) with ``consultation_id``,
@@ -86,7 +89,7 @@ def burst_rows(rows: DataFrame, key: str, days: int = BURST_DAYS) -> DataFrame:
     flagged; those without a date come first in the order that the rule looks back in.
     """
     rows = rows.where(F.col("profile_id").isNotNull())
-    return rows.where(F.col("date").isNotNull()).join(_burst_dates(rows, key, days), ["profile_id", key, "date"], "left_semi")
+    return rows.where(F.col("date").isNotNull()).join(_burst_dates(rows, key, days, few_keys), ["profile_id", key, "date"], "left_semi")
 
 
 def burst_flags(rows: DataFrame, key: str, days: int = BURST_DAYS) -> DataFrame:
@@ -114,7 +117,7 @@ def prescription_rows(portal: DataFrame) -> DataFrame:
 
 def repeat_prescription_flag(portal: DataFrame, days: int = BURST_DAYS) -> DataFrame:
     """Consultations in a burst of one patient's visits with the same prescription indicator."""
-    flagged = burst_rows(prescription_rows(portal), "prescription_flag", days)
+    flagged = burst_rows(prescription_rows(portal), "prescription_flag", days, few_keys=True)
     return flagged.select("consultation_id", "date", "profile_id", "prescription_flag").distinct()
 
 
@@ -170,6 +173,14 @@ def merge_fraud_flags(by_code: DataFrame, by_rx: DataFrame, by_day: DataFrame) -
     return out.select("consultation_id", "date", "profile_id", *[F.col(f"__f.{c}").alias(c) for c in FLAG_COLUMNS])
 
 
+def fraud_flags(portal: DataFrame) -> DataFrame:
+    """The merged flags of all three rules over portal rows."""
+    # The merge groups by consultation, so the rules' rows needn't be distinct before.
+    by_code = burst_rows(diagnosis_token_rows(portal), "token")
+    by_rx = burst_rows(prescription_rows(portal), "prescription_flag", few_keys=True)
+    return merge_fraud_flags(by_code, by_rx, same_day_visits(portal))
+
+
 def collapse_flags(flags: DataFrame) -> DataFrame:
     """One row per consultation with the maximum of each flag."""
     return flags.groupBy("consultation_id").agg(*[F.max(c).alias(c) for c in FLAG_COLUMNS])

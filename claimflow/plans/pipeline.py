@@ -108,7 +108,7 @@ class Warehouse:
         if name == PORTAL:
             return reporting.reporting_rows(self.facts, self.ledger, src.insurer_alias)
         if name == FLAGS:
-            return fraud.merge_fraud_flags(self.repeat_diagnosis, self.repeat_prescription, self.same_day)
+            return fraud.fraud_flags(self.portal)
         if name == MASTER:
             return fraud.transaction_master(self.portal, self.flags, reporting.PORTAL_COLUMNS)
         if name == CODES:

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -75,6 +76,7 @@ def test_matches_row_model_on_random_inputs(spark):
     expected = burst_model(rows)
     got = {r.consultation_id for r in fraud.burst_flags(token_frame(spark, rows), "token").collect()}
     assert got == expected
+    assert {r.consultation_id for r in fraud.burst_rows(token_frame(spark, rows), "token", few_keys=True).collect()} == expected
     # The answer must not depend on how ties are ordered.
     assert burst_model(rows, tie_key=lambda r: -r[0]) == expected
     assert len(expected) > 10
@@ -145,6 +147,17 @@ def test_same_day_excludes_null_profile_and_date(spark):
     assert got == [(7, 3), (8, 3), (9, 3)]
 
 
+def test_tokens_of_one_profile_spread_over_tasks(spark):
+    # One profile with 300 tokens on each of 4 days.
+    rows = [(i, "clinic", day(1 + i % 4), f"t{i // 4}") for i in range(1200)]
+    flagged = fraud.burst_rows(token_frame(spark, rows), "token")
+    got = {r.consultation_id for r in flagged.collect()}
+    assert got == burst_model(rows) and len(got) >= 900
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*?), \d+\)", plan)
+    assert keys and all("," in k for k in keys)
+
+
 def test_flags_take_few_exchanges(spark, sf001):
     flags = Warehouse(spark, sf001).plan(FLAGS)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

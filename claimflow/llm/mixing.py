@@ -1,8 +1,8 @@
 """Mix sources to target sizes: whole epochs, then Efraimidis-Spirakis sampling.
 
-Every document draws the key ``u ** (1 / weight)``, where ``u`` is uniform and ``weight`` its
-quality weight. A source whose target is more than its size is taken whole once or twice;
-for the rest of the target, the documents with the largest keys are taken until their
+Every document draws the exponential key ``-ln(u) / weight``, where ``u`` is uniform and ``weight``
+its quality weight. A source whose target is more than its size is taken whole once or twice;
+for the rest of the target, the documents with the smallest keys are taken until their
 words fill it. Keys are first counted in bands, so that only the documents of the band in
 which the budget ends are sorted, whatever a source's size.
 """
@@ -20,7 +20,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 # All targets together, as a share of all words, and the most of any source that is taken.
 MIX_SHARE = 1.5
 MOST_EPOCHS = 2.0
-KEY_BANDS = 4096
+# Keys that differ by a factor of two lie this many bands apart. On this scale no band holds more than
+# a 2000th of a source, whatever its weights.
+BANDS_PER_DOUBLING = 1024
 _MARKS = "#$%&*|<>{}[]~^=+_!"
 
 
@@ -56,29 +58,28 @@ def _placed(docs: DataFrame, weight: Column) -> DataFrame:
     """All columns of ``docs`` with ``__size``, ``__source_size``, ``__target`` and ``__copies``."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(9)), 11) + 0.5) / float(1 << 53)
     keyed = docs.withColumn("__size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
-        "__key", F.pow(uniform, 1 / weight)
+        "__key", F.greatest(-F.log(uniform) / weight, F.lit(1e-18))
     )
-    keyed = keyed.withColumn("__band", F.least(F.floor(F.col("__key") * KEY_BANDS), F.lit(KEY_BANDS - 1)))
+    keyed = keyed.withColumn("__band", F.floor(F.log2("__key") * BANDS_PER_DOUBLING))
     bands = checkpointed(keyed.groupBy("source", "__band").agg(F.sum("__size").alias("band_size")))
 
     targets = source_targets(bands.groupBy("source").agg(F.sum("band_size").alias("source_size")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    above = Window.partitionBy("source").orderBy(F.col("__band").desc())
-    before = F.sum("band_size").over(above) - F.col("band_size")
+    before = F.sum("band_size").over(Window.partitionBy("source").orderBy("__band")) - F.col("band_size")
     ends = (
         bands.withColumn("before", before)
         .join(plan.select(F.col("source").alias("s"), "rest"), F.col("source").eqNullSafe(F.col("s")))
         .where(F.col("before") <= F.col("rest"))
         .groupBy("source")
-        .agg(F.min("__band").alias("last_band"), F.max("before").alias("before"))
+        .agg(F.max("__band").alias("last_band"), F.max("before").alias("before"))
     )
     plan = plan.join(ends.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     plan = checkpointed(plan.select(*(F.col(c).alias(f"__{c}") for c in plan.columns)))
 
     placed = keyed.join(plan, F.col("source").eqNullSafe(F.col("__source")))
-    sure = placed.where("__band <> __last_band").withColumn("__chosen", F.col("__band") > F.col("__last_band"))
-    in_band = Window.partitionBy("source").orderBy(F.col("__key").desc(), "doc_id", "__size").rowsBetween(Window.unboundedPreceding, 0)
+    sure = placed.where("__band <> __last_band").withColumn("__chosen", F.col("__band") < F.col("__last_band"))
+    in_band = Window.partitionBy("source").orderBy("__key", "doc_id", "__size").rowsBetween(Window.unboundedPreceding, 0)
     filled = F.col("__before") + F.sum("__size").over(in_band) - F.col("__size") / 2
     last = placed.where("__band = __last_band").withColumn("__chosen", filled <= F.col("__rest"))
     # Documents without words fit into any target, also a full one.

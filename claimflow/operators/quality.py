@@ -53,9 +53,10 @@ def fee_discrepancy(discharges: DataFrame, invoices: DataFrame) -> DataFrame:
     """Distinct matched discharge/invoice pairs whose invoiced fees differ from approved prices."""
     d = discharges.where(F.col("consultation_id").isNotNull())
     i = invoices.where(F.col("consultation_id").isNotNull())
-    d = d.select(*[F.col(c).alias(f"d_{c}") for c in d.columns])
-    i = i.select(*[F.col(c).alias(f"i_{c}") for c in i.columns])
-    pairs = d.join(i, F.col("d_consultation_id") == F.col("i_consultation_id")).distinct()
+    # Repeated feed rows go before the join, where they would pair with each other.
+    d = d.select(*[F.col(c).alias(f"d_{c}") for c in d.columns]).distinct()
+    i = i.select(*[F.col(c).alias(f"i_{c}") for c in i.columns]).distinct()
+    pairs = d.join(i, F.col("d_consultation_id") == F.col("i_consultation_id"))
     out = pairs.select(
         F.col("d_consultation_id").alias("consultation_id"),
         F.col("i_invoice_claim_id").alias("invoice_claim_id"),

@@ -27,6 +27,8 @@ from claimflow.operators.graph import checkpointed
 TOKEN_LIMIT = 512
 # Pre-tokens sent to all workers, at most; about 10 bytes each.
 FREQUENT = 1 << 20
+# Bytes of text that a worker sums up at once. Its arrays take several times as much.
+SUMMED_BYTES = 1 << 23
 
 _SPACE = np.zeros(256, np.bool_)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -104,11 +106,23 @@ def _least_frequency(words: DataFrame, most: int) -> int:
     return 1 << 62 if least is None else int(2 ** ((least - 1) / 8)) + 1 if least else 1
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], most: int = SUMMED_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in batches of about ``most`` bytes, or of one row where that is longer."""
+    for batch in batches:
+        start = 0
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        while start < len(batch):
+            done = ends[start - 1] if start else 0
+            end = max(int(np.searchsorted(ends, done + most, side="right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _summed(frequent: pa.Table):
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Bytes and tokens of each text, its rare pre-tokens left out but listed with their frequencies."""
         words, tokens = frequent["piece"].combine_chunks().cast(pa.large_string()), np.append(frequent["tokens"].to_numpy(), 0)
-        for batch in batches:
+        for batch in in_slices(batches):
             pieces, bounds = pre_tokens(batch.column("text"))
             pieces = pieces.dictionary_encode()
             place, distinct = pieces.indices.to_numpy(), len(pieces.dictionary)

@@ -3,10 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from claimflow.llm.token_counts import read_tokenizer, token_counts
+from claimflow.llm.token_counts import in_slices, read_tokenizer, token_counts
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +39,11 @@ def test_counts_equal_the_library_on_odd_texts(spark, tokenizer_path):
 def test_tokenizers_that_join_words_are_refused(tokenizer_path):
     with pytest.raises(ValueError, match="white space"):
         read_tokenizer(os.path.join(os.path.dirname(tokenizer_path), "word_bpe_49k.json"))
+
+
+def test_large_batches_are_summed_in_slices():
+    texts = ["abc", None, "é" * 9, "", "abcdef", "abcd", "x" * 30, "y"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    parts = [part.column("text").to_pylist() for part in in_slices(iter([batch, batch.slice(0, 0)]), 10)]
+    assert sum(parts, []) == texts
+    assert all(len(part) == 1 or sum(len((t or "").encode()) for t in part) <= 10 for part in parts)

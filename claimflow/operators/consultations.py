@@ -79,29 +79,38 @@ def with_payload_fields(consults: DataFrame) -> DataFrame:
     )
 
 
+def profiles_by_code(profiles: DataFrame) -> DataFrame:
+    """One row per account code: its greatest profile and greatest name, and whether any of them lacks a name."""
+    unnamed = F.col("name").isNull()
+    profile = F.col("id").cast("string")
+    return profiles.where(F.col("code").isNotNull()).groupBy(F.col("code").alias("__prof_code")).agg(
+        F.max(F.struct(profile.alias("id"), "name")).alias("__prof"),
+        F.max(F.struct(profile.alias("id"), unnamed.alias("unnamed")))["unnamed"].alias("__prof_unnamed"),
+        F.max("name").alias("__any_name"),
+        F.max(unnamed).alias("__any_unnamed"),
+    )
+
+
 def resolve_patient_identity(consults: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``profile_id`` (own id, else the profile found by account code) and ``patient_name``.
 
-    ``consults`` must carry the parsed payload fields of :func:`with_payload_fields`.
-    Profiles sharing a code multiply rows; callers reduce to one row per consultation.
+    ``consults`` must carry the parsed payload fields of :func:`with_payload_fields`. Rows
+    aren't multiplied: of several profiles with one code, the greatest (profile, name) is taken, and a
+    profile without a name has the payload's.
     """
-    prof = profiles.select(F.col("id").alias("__prof_id"), F.col("code").alias("__prof_code"), F.col("name").alias("__prof_name"))
-    joined = spread_join(consults, prof, [("__partner_code", "__prof_code")])
-    return joined.withColumn(
-        "profile_id", F.coalesce(F.col("patient_profile_id").cast("string"), F.col("__prof_id").cast("string"))
-    ).withColumn("patient_name", F.coalesce(F.col("__prof_name"), F.col("__json_name")))
+    joined = spread_join(consults, profiles_by_code(profiles), [("__partner_code", "__prof_code")])
+    own = F.col("patient_profile_id").cast("string")
+    of_code = F.greatest("__any_name", F.when(F.col("__any_unnamed"), F.col("__json_name")))
+    of_profile = F.greatest(F.col("__prof.name"), F.when(F.col("__prof_unnamed"), F.col("__json_name")))
+    name = F.when(F.col("__prof_code").isNull(), F.col("__json_name")).when(own.isNotNull(), of_code).otherwise(of_profile)
+    found = joined.withColumn("profile_id", F.coalesce(own, F.col("__prof.id"))).withColumn("patient_name", name)
+    return found.drop("__prof_code", "__prof", "__prof_unnamed", "__any_name", "__any_unnamed")
 
 
 def patient_identity(consultation: DataFrame, profiles: DataFrame) -> DataFrame:
     """One ``(consultation_id, profile_id, patient_name)`` row per current consultation."""
     cur = with_payload_fields(current_version(consultation))
-    resolved = resolve_patient_identity(cur, profiles)
-    return pick_max_per_key(
-        resolved.select(F.col("id").alias("consultation_id"), "profile_id", "patient_name"),
-        ["consultation_id"],
-        [],
-        ["profile_id", "patient_name"],
-    )
+    return resolve_patient_identity(cur, profiles).select(F.col("id").alias("consultation_id"), "profile_id", "patient_name")
 
 
 def first_transaction(facts_base: DataFrame) -> DataFrame:
@@ -159,58 +168,19 @@ def conversion_funnel(consult_ids: DataFrame, order_map: DataFrame, prescription
     )
 
 
-def consultation_candidates(
-    consultation: DataFrame,
-    order_map: DataFrame,
-    med_order: DataFrame,
-    member_dim: DataFrame,
-    department: DataFrame,
-    profiles: DataFrame,
-) -> DataFrame:
-    """One enriched row per consultation id, before first-visit statistics and flags.
-
-    Every candidate of the current version is tied on the latest ``created_at`` (the
-    current version has it), so any one of them is a right answer; the aggregate in
-    :func:`pick_max_per_key` chooses one deterministically. NULL join keys are
-    spread over many reducers (:func:`spread_join`) and the department lookup is
-    broadcast after a size check. The joins on shared keys (member card, account code)
-    are skewed by a clinic pool card; adaptive execution splits those partitions.
-    """
-    cur = with_payload_fields(current_version(consultation))
-    om = order_map.where(F.col("consultation_id").isNotNull()).select(
-        F.col("consultation_id").alias("__om_cid"), F.col("old_consult_id").alias("__om_old"), F.col("order_id").alias("__om_order")
-    )
-    c = cur.join(om, cur["id"] == om["__om_cid"], "left")
-    mo = med_order.select(F.col("id").alias("__mo_id"), F.col("order_status"))
-    c = spread_join(c, mo, [("__om_order", "__mo_id")])
-    dim = member_dim.select(F.col("member_code").alias("__dim_code"), "payor_code", "payor_name", "corporate_name")
-    c = spread_join(c, dim, [("__member_code", "__dim_code")])
-    dept = department.select(F.col("id").alias("__dept_id"), F.col("name").alias("doctor_dpt_name"))
-    c = c.join(dept, c["department_id"] == dept["__dept_id"], "left")
-    c = resolve_patient_identity(c, profiles)
-    cand = c.select(
-        F.col("id").alias("consultation_id"),
-        "created_at",
-        "updated_at",
-        "doctor_id",
-        F.col("__om_old").alias("old_consult_id"),
-        F.col("__om_order").alias("order_id"),
-        "profile_id",
-        F.col("patient_user_id").alias("user_id"),
-        F.col("__total").alias("total"),
-        "patient_name",
-        "doctor_dpt_name",
-        "consultation_status",
-        "order_status",
-        F.lit(ORDER_TYPE).alias("order_type"),
-        F.col("__member_code").alias("member_code"),
-        consultation_type(F.col("__dept_id")).alias("consultation_type"),
-        "payor_code",
-        "payor_name",
-        "corporate_name",
-    )
-    keep = [c for c in cand.columns if c != "consultation_id"]
-    return pick_max_per_key(cand, ["consultation_id"], [], keep).select("consultation_id", *keep)
+def consultation_orders(order_map: DataFrame, med_order: DataFrame) -> DataFrame:
+    """The greatest mapped order of each consultation, as ``(id, old_consult_id, order_id, order_status)``."""
+    mapped = order_map.where(F.col("consultation_id").isNotNull())
+    orders = med_order.select(F.col("id").alias("__mo_id"), "order_status")
+    found = spread_join(mapped, orders, [("order_id", "__mo_id")]).withColumnRenamed("consultation_id", "id")
+    return pick_max_per_key(found, ["id"], [], ["old_consult_id", "order_id", "order_status"])
+
+
+def card_payors(consults: DataFrame, member_dim: DataFrame) -> DataFrame:
+    """Payor and corporate of the consultations whose ``__member_code`` is known, by ``id``."""
+    payor = pick_max_per_key(member_dim, ["member_code"], [], ["payor_code", "payor_name", "corporate_name"])
+    cards = consults.select("id", F.col("__member_code").alias("member_code"))
+    return cards.join(payor, "member_code").drop("member_code")
 
 
 def consultation_facts(
@@ -226,16 +196,27 @@ def consultation_facts(
 ) -> DataFrame:
     """The ``consult_and_order`` table: one row per consultation id.
 
-    The enriched rows feed three consumers (the facts themselves, first-visit
-    statistics and the funnel); ``materialize`` (e.g. a checkpoint) lets them share
-    one computation of the joins instead of repeating them.
+    Every lookup is first reduced to one row per key, the greatest by its values, so no join
+    multiplies consultations. Lookups by card, account code and profile move only the columns they need
+    and come back by consultation id; whole rows are shuffled by that id alone. ``materialize`` (e.g. a
+    checkpoint) lets the lookups share one computation of the current versions and their payload fields.
     """
-    base = consultation_candidates(consultation, order_map, med_order, member_dim, department, profiles)
+    cur = with_payload_fields(current_version(consultation)).drop("insurance_data", "patient_profile_data", "old_consult_id", "ingest_date")
     if materialize is not None:
-        base = materialize(base)
-    first = first_transaction(base)
-    funnel = conversion_funnel(base, order_map, prescription, ledger)
+        cur = materialize(cur)
+    who = ["id", "created_at", "consultation_status", "patient_profile_id", "__partner_code", "__json_name"]
+    patients = resolve_patient_identity(cur.select(*who), profiles).select("id", "created_at", "consultation_status", "profile_id", "patient_name")
     # Plain equality, as in the published table: consultations without a profile get no statistics.
-    f = base.join(first.where(F.col("profile_id").isNotNull()), "profile_id", "left")
-    f = f.join(funnel, "consultation_id", "left")
+    first = first_transaction(patients).withColumnRenamed("profile_id", "__profile")
+    patients = spread_join(patients.drop("created_at", "consultation_status"), first, [("profile_id", "__profile")]).drop("__profile")
+    ids = cur.select(F.col("id").alias("consultation_id"))
+    funnel = conversion_funnel(ids, order_map, prescription, ledger).withColumnRenamed("consultation_id", "id")
+    dept = department.groupBy(F.col("id").alias("__dept_id")).agg(F.max("name").alias("doctor_dpt_name"))
+    f = cur.join(dept, cur["department_id"] == dept["__dept_id"], "left")
+    for found in (consultation_orders(order_map, med_order), card_payors(cur, member_dim), patients, funnel):
+        f = f.join(found, "id", "left")
+    f = f.withColumns({
+        "consultation_id": F.col("id"), "user_id": F.col("patient_user_id"), "total": F.col("__total"), "member_code": F.col("__member_code"),
+        "order_type": F.lit(ORDER_TYPE), "consultation_type": consultation_type(F.col("__dept_id")),
+    })
     return f.select(*FACTS_COLUMNS)

@@ -18,6 +18,10 @@ from claimflow.sources.tables import SCHEMAS
 
 CONSULTATION_COLUMNS = [f.name for f in SCHEMAS["consultation"].fields]
 
+VERSION_ORDER = ("created_at", "updated_at", "ingest_date")
+PAYLOADS = ("insurance_data", "patient_profile_data")
+PAYLOAD_FIELDS = ("__member_code", "__total", "__json_name", "__partner_code")
+
 # Departments whose consultations count as general practice; everything else,
 # including an unknown or missing department, is specialist.
 GENERAL_PRACTICE_DEPARTMENTS = (1, 28)
@@ -39,9 +43,9 @@ def current_version(consultation: DataFrame) -> DataFrame:
     NULL is lowest in each. Rows equal in all three are interchangeable; the row's own
     values break the tie so that replays and re-orderings give the same row.
     """
-    order = [F.col("created_at"), F.col("updated_at"), F.col("ingest_date")]
-    others = [c for c in CONSULTATION_COLUMNS if c != "id"]
-    return pick_max_per_key(consultation, ["id"], order, others).select(*CONSULTATION_COLUMNS)
+    # The columns that order the versions are moved once, as the first of the row.
+    columns = [*VERSION_ORDER, *(c for c in CONSULTATION_COLUMNS if c not in ("id", *VERSION_ORDER))]
+    return pick_max_per_key(consultation, ["id"], [], columns).select(*CONSULTATION_COLUMNS)
 
 
 def member_payor_dimension(plan_member: DataFrame, assigned_plan: DataFrame, organization: DataFrame) -> DataFrame:
@@ -79,6 +83,17 @@ def with_payload_fields(consults: DataFrame) -> DataFrame:
     )
 
 
+def current_payload_fields(consultation: DataFrame) -> DataFrame:
+    """Current versions with their parsed payload fields instead of the payloads.
+
+    Payloads are parsed before versions are compared, so their texts are neither sorted nor shuffled.
+    The rows are shuffled before they are sorted: a sort of whole input splits would spill.
+    """
+    others = [c for c in CONSULTATION_COLUMNS if c not in ("id", *VERSION_ORDER, *PAYLOADS)]
+    versions = with_payload_fields(consultation).select("id", F.struct(*VERSION_ORDER, *others, *PAYLOAD_FIELDS).alias("version"))
+    return versions.repartition("id").groupBy("id").agg(F.max("version").alias("version")).select("id", "version.*")
+
+
 def profiles_by_code(profiles: DataFrame) -> DataFrame:
     """One row per account code: its greatest profile and greatest name, and whether any of them lacks a name."""
     unnamed = F.col("name").isNull()
@@ -109,7 +124,7 @@ def resolve_patient_identity(consults: DataFrame, profiles: DataFrame) -> DataFr
 
 def patient_identity(consultation: DataFrame, profiles: DataFrame) -> DataFrame:
     """One ``(consultation_id, profile_id, patient_name)`` row per current consultation."""
-    cur = with_payload_fields(current_version(consultation))
+    cur = current_payload_fields(consultation)
     return resolve_patient_identity(cur, profiles).select(F.col("id").alias("consultation_id"), "profile_id", "patient_name")
 
 
@@ -201,7 +216,7 @@ def consultation_facts(
     and come back by consultation id; whole rows are shuffled by that id alone. ``materialize`` (e.g. a
     checkpoint) lets the lookups share one computation of the current versions and their payload fields.
     """
-    cur = with_payload_fields(current_version(consultation)).drop("insurance_data", "patient_profile_data", "old_consult_id", "ingest_date")
+    cur = current_payload_fields(consultation).drop("old_consult_id", "ingest_date")
     if materialize is not None:
         cur = materialize(cur)
     who = ["id", "created_at", "consultation_status", "patient_profile_id", "__partner_code", "__json_name"]
@@ -212,9 +227,11 @@ def consultation_facts(
     ids = cur.select(F.col("id").alias("consultation_id"))
     funnel = conversion_funnel(ids, order_map, prescription, ledger).withColumnRenamed("consultation_id", "id")
     dept = department.groupBy(F.col("id").alias("__dept_id")).agg(F.max("name").alias("doctor_dpt_name"))
-    f = cur.join(dept, cur["department_id"] == dept["__dept_id"], "left")
+    f = cur
     for found in (consultation_orders(order_map, med_order), card_payors(cur, member_dim), patients, funnel):
-        f = f.join(found, "id", "left")
+        # Merge joins leave the rows shuffled by id, as the published table is stored.
+        f = f.join(found.hint("merge"), "id", "left")
+    f = f.join(dept, F.col("department_id") == F.col("__dept_id"), "left")
     f = f.withColumns({
         "consultation_id": F.col("id"), "user_id": F.col("patient_user_id"), "total": F.col("__total"), "member_code": F.col("__member_code"),
         "order_type": F.lit(ORDER_TYPE), "consultation_type": consultation_type(F.col("__dept_id")),

@@ -75,12 +75,13 @@ def remap_ids(feed: DataFrame, id_map: DataFrame, own_id: str, old_id: str) -> D
     """Add ``resolved_id``: the mapped id for a known legacy id, else the own id rounded.
 
     A legacy id on several new ids multiplies the row, as a join does. Most modern
-    rows have no legacy id; :func:`spread_join` keeps those NULL keys from all landing
-    on one reducer.
+    rows have no legacy id; they aren't looked up, so they aren't shuffled either.
     """
     mapping = id_map.select(F.col("old_consult_id").alias("__old"), F.col("consultation_id").alias("__mapped"))
-    joined = spread_join(feed, mapping, [(old_id, "__old")], "left").drop("__old")
-    return joined.withColumn("resolved_id", F.coalesce(F.col("__mapped"), round_to_long(F.col(own_id)))).drop("__mapped")
+    own = round_to_long(F.col(own_id))
+    legacy = feed.where(F.col(old_id).isNotNull()).join(mapping, F.col(old_id) == F.col("__old"), "left")
+    legacy = legacy.withColumn("resolved_id", F.coalesce("__mapped", own)).drop("__old", "__mapped")
+    return legacy.unionByName(feed.where(F.col(old_id).isNull()).withColumn("resolved_id", own))
 
 
 def discharge_remapped(discharge_feed: DataFrame, id_map: DataFrame) -> DataFrame:

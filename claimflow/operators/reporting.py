@@ -156,7 +156,8 @@ def reporting_rows(facts: DataFrame, ledger: DataFrame, insurer_alias: DataFrame
     f = facts.withColumnRenamed("payor_name", "payor_name_member").withColumnRenamed(
         "corporate_name", "corporate_name_member"
     ).withColumnRenamed("payor_code", "__member_payor_code")
-    j = f.join(roll, "consultation_id", "left")
+    # A merge join leaves the rows shuffled by id, as the published table is stored.
+    j = f.join(roll.hint("merge"), "consultation_id", "left")
     latest = {c: F.col(f"__latest.{c}") for c in _LEDGER_PAYLOAD}
     portal = j.select(
         *[F.col(c) for c in f.columns if not c.startswith("__")],

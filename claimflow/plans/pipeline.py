@@ -63,6 +63,8 @@ def one_row_per_consultation(table: DataFrame) -> None:
 
 # Checks that a stage's rows must pass before they become its table.
 CHECKS = {FACTS: one_row_per_consultation}
+# Wide tables that later stages join by this column.
+KEYS = {FACTS: "consultation_id", PORTAL: "consultation_id"}
 
 
 class Warehouse:
@@ -87,12 +89,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The stage ``name``: its published table, built and written first where the run lacks it."""
         if self.store.committed_path(name) is None:
-            self.store.publish(self.plan(name), name, CHECKS.get(name))
+            self.store.publish(self.plan(name), name, CHECKS.get(name), KEYS.get(name))
         return self.store.read(name)
 
     def replace(self, name: str) -> DataFrame:
         """Build the stage ``name`` from its predecessors' tables and replace its table whole."""
-        self.store.publish(self.plan(name), name, CHECKS.get(name))
+        self.store.publish(self.plan(name), name, CHECKS.get(name), KEYS.get(name))
         return self.store.read(name)
 
     def plan(self, name: str) -> DataFrame:

@@ -13,10 +13,15 @@ which the output committer writes only after every task's files are in place; th
 newest committed attempt is the current table. A table with a check is written to a folder
 beside the attempts and moved there once it has passed. Nothing is ever deleted or
 overwritten: a failed attempt simply stays uncommitted.
+
+A table published with a ``key`` is written in buckets of that key, named in its attempt folder as
+``-<buckets>-by-<key>``. Joins and aggregates by the key then read it without a shuffle. Spark
+knows buckets only from its catalog, so such a table is read as ``default.claimflow_<uuid>``.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -84,17 +89,26 @@ class TableStore:
                 return f"{base}/{attempt}"
         return None
 
-    def publish(self, df: DataFrame, table: str, check: Callable[[DataFrame], None] | None = None) -> str:
+    def publish(self, df: DataFrame, table: str, check: Callable[[DataFrame], None] | None = None, key: str | None = None) -> str:
         """Write ``df`` whole; it becomes the run's current ``table`` once the write commits.
 
-        ``check`` gets the written rows first; if it raises, the current table stays as it was.
+        ``check`` gets the written rows first; if it raises, the current table stays as it was. Give a
+        ``key`` if ``df`` ends with a shuffle by it; otherwise each task writes a file for each bucket.
         """
         if self.run_dir is None:
             raise RuntimeError("begin_run() first")
         base, unique = f"{self.run_dir}/{table}", uuid.uuid4().hex
         path = f"{base}/attempt-{str(len(self._attempts(table)) + 1).zfill(RUN_DIGITS)}-{unique}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        path += f"-{buckets}-by-{key}" if key else ""
         written = f"{base}/_unchecked-{unique}" if check else path
-        df.write.mode("errorifexists").parquet(written)
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
+        if key:
+            writer.bucketBy(buckets, key).format("parquet").option("path", written).saveAsTable(f"default.claimflow_{unique}_written")
+            # The table is external, so this leaves its files alone.
+            self.spark.sql(f"DROP TABLE default.claimflow_{unique}_written")
+        else:
+            writer.parquet(written)
         if check:
             check(self.spark.read.parquet(written))
             if not self._fs.rename(self._Path(written), self._Path(path)):
@@ -105,4 +119,14 @@ class TableStore:
         path = self.committed_path(table)
         if path is None:
             raise FileNotFoundError(f"table {table} is not committed in {self.run_dir}")
-        return self.spark.read.parquet(path)
+        rows = self.spark.read.parquet(path)
+        keyed = re.search(r"-([0-9a-f]{32})-(\d+)-by-(\w+)$", path)
+        if not keyed:
+            return rows
+        unique, buckets, key = keyed.groups()
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS default.claimflow_{unique} ({columns}) USING parquet "
+            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+        return self.spark.table(f"default.claimflow_{unique}")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import round_to_long, utc_date
-from claimflow.operators.joins import spread_join
 
 # Rows ingested strictly before this date carry trustworthy legacy ids.
 MIGRATION_CUTOFF = dt.date(2024, 2, 10)
@@ -102,13 +101,29 @@ def invoice_remapped(invoice_feed: DataFrame, id_map: DataFrame) -> DataFrame:
     return df.select(*INVOICE_REMAPPED_COLUMNS)
 
 
+def _ledger_rows(claims: DataFrame, consultation_id: str) -> DataFrame:
+    """Distinct ledger rows of discharges and invoices side by side, NULL where there is only one."""
+    return claims.select(
+        F.col(consultation_id).alias("consultation_id"),
+        utc_date(F.coalesce("invoice_date", "consultation_date")).alias("invoice_date"),
+        "rx_total_ops", "rx_approved_price", "consult_total_ops", "consult_approved_price", "coshare",
+        "status_discharge", "consultation_date", "corporate_name", "payor_name",
+        "invoice_claim_id", "invoice_order_id", "invoice_order_id2", "invoice_consult_fee", "invoice_rx_fee",
+        "invoice_id", "final_status",
+        F.coalesce("__i_icdx", "__d_icdx").alias("icdx"),
+        F.coalesce("invoice_corporate", "corporate_name").alias("invoice_corporate"),
+        "insurance_name",
+    ).distinct()
+
+
 def reconcile_claims(discharges: DataFrame, invoices: DataFrame) -> DataFrame:
     """Full outer join of remapped discharges and invoices on consultation id, de-duplicated.
 
     The invoice wins for the diagnosis text and the corporate name; the ledger date is
     the invoice's UTC date, else the discharge consultation date's. Both sides pair
-    many-to-many. NULL ids never match; :func:`spread_join` spreads them over many
-    reducers instead of one.
+    many-to-many. Rows with an id are shuffled by it once: Spark forgets that layout after a full
+    outer join, so discharges (with their invoices) and invoices without a discharge are joined apart,
+    and repeated rows are found in place. Rows without an id match nothing and skip the joins.
     """
     d = discharges.select(
         F.col("consultation_id").alias("__did"),
@@ -120,19 +135,14 @@ def reconcile_claims(discharges: DataFrame, invoices: DataFrame) -> DataFrame:
         *[c for c in INVOICE_REMAPPED_COLUMNS if c not in ("consultation_id", "old_consult_id", "icdx")],
         F.col("icdx").alias("__i_icdx"),
     )
-    both = spread_join(d, i, [("__did", "__iid")], "full")
-    ledger = both.select(
-        F.coalesce("__did", "__iid").alias("consultation_id"),
-        utc_date(F.coalesce("invoice_date", "consultation_date")).alias("invoice_date"),
-        "rx_total_ops", "rx_approved_price", "consult_total_ops", "consult_approved_price", "coshare",
-        "status_discharge", "consultation_date", "corporate_name", "payor_name",
-        "invoice_claim_id", "invoice_order_id", "invoice_order_id2", "invoice_consult_fee", "invoice_rx_fee",
-        "invoice_id", "final_status",
-        F.coalesce("__i_icdx", "__d_icdx").alias("icdx"),
-        F.coalesce("invoice_corporate", "corporate_name").alias("invoice_corporate"),
-        "insurance_name",
-    )
-    return ledger.distinct()
+    sent, billed = d.where("__did IS NOT NULL"), i.where("__iid IS NOT NULL")
+    same_id = F.col("__did") == F.col("__iid")
+    discharged = sent.join(billed.hint("merge"), same_id, "left")
+    only_billed = billed.join(sent.select("__did").hint("merge"), same_id, "left_anti")
+    only_billed = only_billed.withColumns({f.name: F.lit(None).cast(f.dataType) for f in d.schema})
+    unknown = d.where("__did IS NULL").unionByName(i.where("__iid IS NULL"), allowMissingColumns=True)
+    parts = _ledger_rows(discharged, "__did"), _ledger_rows(only_billed, "__iid"), _ledger_rows(unknown, "__did")
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def claims_ledger(consultation: DataFrame, discharge_feed: DataFrame, invoice_feed: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def one_row_per_consultation(table: DataFrame) -> None:
 # Checks that a stage's rows must pass before they become its table.
 CHECKS = {FACTS: one_row_per_consultation}
 # Wide tables that later stages join by this column.
-KEYS = {FACTS: "consultation_id", PORTAL: "consultation_id"}
+KEYS = {LEDGER: "consultation_id", FACTS: "consultation_id", PORTAL: "consultation_id"}
 
 
 class Warehouse:

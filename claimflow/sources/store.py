@@ -28,6 +28,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 RUN_DIGITS = 8
+# A task with no more buckets than this writes them side by side; one with more sorts its rows first.
+OPEN_BUCKETS = 16
 
 
 class TableStore:
@@ -104,7 +106,13 @@ class TableStore:
         written = f"{base}/_unchecked-{unique}" if check else path
         writer = df.write.mode("errorifexists").option("compression", "zstd")
         if key:
-            writer.bucketBy(buckets, key).format("parquet").option("path", written).saveAsTable(f"default.claimflow_{unique}_written")
+            setting = "spark.sql.maxConcurrentOutputFileWriters"
+            before = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, str(OPEN_BUCKETS))
+            try:
+                writer.bucketBy(buckets, key).format("parquet").option("path", written).saveAsTable(f"default.claimflow_{unique}_written")
+            finally:
+                self.spark.conf.set(setting, before)
             # The table is external, so this leaves its files alone.
             self.spark.sql(f"DROP TABLE default.claimflow_{unique}_written")
         else:

@@ -29,6 +29,8 @@ FLAGS = "fraud_flagging"
 MASTER = "transaction_master"
 CODES = "icdx"
 QUARANTINE = "feed_quarantine"
+# Current consultation versions with parsed payloads, which the facts look up several times.
+VERSIONS = "consultation_versions"
 
 
 def default_root(spark: SparkSession, data_dir: str) -> str:
@@ -64,7 +66,7 @@ def one_row_per_consultation(table: DataFrame) -> None:
 # Checks that a stage's rows must pass before they become its table.
 CHECKS = {FACTS: one_row_per_consultation}
 # Wide tables that later stages join by this column.
-KEYS = {LEDGER: "consultation_id", FACTS: "consultation_id", PORTAL: "consultation_id"}
+KEYS = {LEDGER: "consultation_id", FACTS: "consultation_id", PORTAL: "consultation_id", VERSIONS: "id"}
 
 
 class Warehouse:
@@ -97,6 +99,10 @@ class Warehouse:
         self.store.publish(self.plan(name), name, CHECKS.get(name), KEYS.get(name))
         return self.store.read(name)
 
+    def _stored_versions(self, versions: DataFrame) -> DataFrame:
+        self.store.publish(versions, VERSIONS, key=KEYS[VERSIONS])
+        return self.store.read(VERSIONS)
+
     def plan(self, name: str) -> DataFrame:
         """The query that makes the stage ``name`` from its predecessors' tables; writes only those."""
         src = self.src
@@ -105,7 +111,7 @@ class Warehouse:
         if name == FACTS:
             return consultations.consultation_facts(
                 src.consultation, src.consult_order_map, src.med_order, self.member_dim, src.department, src.profiles,
-                src.prescription, self.ledger, materialize=materialize,
+                src.prescription, self.ledger, materialize=self._stored_versions,
             )
         if name == PORTAL:
             return reporting.reporting_rows(self.facts, self.ledger, src.insurer_alias)

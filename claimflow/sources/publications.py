@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.sources.store import name_buckets, write_buckets
+
 
 class Publications:
     def __init__(self, spark: SparkSession, root: str, database: str):
@@ -34,17 +36,33 @@ class Publications:
         found = (re.fullmatch(rf"{re.escape(name.lower())}_v(\d+)", row.tableName) for row in tables)
         return sorted(int(match[1]) for match in found if match)
 
-    def publish(self, df: DataFrame, name: str) -> int:
-        """Write ``df`` whole as the next version of ``name``, then switch readers to it."""
-        path = f"{self.root}/{self.database}/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.switch(path, name)
+    def publish(self, df: DataFrame, name: str, key: str | None = None) -> int:
+        """Write ``df`` whole as the next version of ``name``, then switch readers to it.
 
-    def switch(self, path: str, name: str) -> int:
-        """Make the finished Parquet folder ``path`` the current version of ``name``; returns its number."""
+        Versions written in buckets of a ``key`` are compared without a shuffle. Give one if ``df`` is
+        laid out by it; otherwise each task writes a file for each bucket.
+        """
+        path = f"{self.root}/{self.database}/{name}-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if not key:
+            writer.parquet(path)
+            return self.switch(path, name)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        write_buckets(writer, self.spark, path, key, buckets)
+        return self.switch(path, name, (key, buckets))
+
+    def switch(self, path: str, name: str, buckets: tuple[str, int] | None = None) -> int:
+        """Make the finished Parquet folder ``path`` the current version of ``name``; returns its number.
+
+        ``buckets`` gives the key and the number of the buckets that the folder is written in, if any.
+        """
         known = self.versions(name)
         number = known[-1] + 1 if known else 1
-        self.spark.sql(f"CREATE TABLE {self._name(f'{name}_v{number}')} USING parquet LOCATION '{path}'")
+        table = self._name(f"{name}_v{number}")
+        if buckets:
+            name_buckets(self.spark, table, path, *buckets)
+        else:
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
         if known:
             self._view(f"{name}_previous", f"{name}_v{known[-1]}")
         self._view(name, f"{name}_v{number}")
@@ -70,7 +88,7 @@ class Publications:
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two tables of the same columns as sets of whole rows, NULLs equal, in one shuffle."""
+    """Compare two tables of the same columns as sets of whole rows, NULLs equal, in one shuffle; in none if both have the same buckets."""
     both = before.withColumn("__after", F.lit(False)).unionByName(after.withColumn("__after", F.lit(True)))
     sides = both.groupBy(*before.columns).agg(F.min("__after").alias("__only_after"), F.max("__after").alias("__after"))
     changed = sides.where(F.col("__only_after") == F.col("__after"))

@@ -39,6 +39,17 @@ def test_changes_turn_the_first_ledger_into_the_second(spark, odd_dir):
     assert changes.keys() == {("added", *r) for r in second - first} | {("removed", *r) for r in first - second}
 
 
+def test_versions_with_the_same_buckets_are_compared_in_place(spark, tmp_path):
+    names = Publications(spark, str(tmp_path), "bucket_test")
+    table = lambda *rows: spark.createDataFrame(rows, "id long, note string").repartition("id")
+    names.publish(table((1, "a"), (1, "b"), (2, None), (None, "c"), (None, None)), "claims", key="id")
+    names.publish(table((1, "b"), (1, "b"), (2, None), (None, "d"), (None, None)), "claims", key="id")
+    changes = names.changes("claims")
+    assert "Exchange" not in changes._jdf.queryExecution().executedPlan().toString()
+    got = Counter(map(tuple, changes.collect()))
+    assert got == Counter([("removed", 1, "a"), ("removed", None, "c"), ("added", None, "d")])
+
+
 def test_a_refresh_rebuilds_tables_of_single_jobs_and_names_them(spark, sf001, tmp_path):
     from claimflow.plans.pipeline import Warehouse
 

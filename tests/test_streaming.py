@@ -12,6 +12,7 @@ from claimflow.operators import reconcile
 from claimflow.plans import streams
 from claimflow.sources.tables import SCHEMAS, Sources, read_table
 from claimflow.streaming import jobs as sj
+from claimflow.streaming.batchlog import KeyedLog, key
 
 FEEDS = ("consultation", "discharge_feed", "invoice_feed")
 
@@ -255,3 +256,13 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
         expected = rows(run(spark, sf001))
         assert sum(expected.values()) > 0
         assert rows(run(spark, str(tmp_path))) == expected
+
+
+def test_keys_of_a_first_batch_are_not_shuffled_to_search_an_empty_log(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path / "log"), sj.PLACE_SCHEMA, [key("consultation", "consultation_id")])
+    batch = spark.createDataFrame([(1, "p1"), (2, "p2")], sj.PLACE_SCHEMA)
+    unread = batch.select(F.raise_error(F.lit("the keys were read")).cast("string"))
+    assert log.find(unread).collect() == []
+    log.append(batch, 0)
+    found = log.find(batch.where("consultation_id = 2").select(key("consultation", "consultation_id")))
+    assert found.columns == log.read().columns and [tuple(r) for r in found.collect()] == [(2, "p2", 0)]

@@ -220,10 +220,14 @@ def consultation_facts(
     if materialize is not None:
         cur = materialize(cur)
     who = ["id", "created_at", "consultation_status", "patient_profile_id", "__partner_code", "__json_name"]
-    patients = resolve_patient_identity(cur.select(*who), profiles).select("id", "created_at", "consultation_status", "profile_id", "patient_name")
+    patients = resolve_patient_identity(cur.select(*who), profiles)
+    visit = ["profile_id", "created_at", "consultation_status"]
+    # Only consultations without a profile id of their own are looked up by account code to be counted.
+    own = cur.where("patient_profile_id IS NOT NULL").withColumn("profile_id", F.col("patient_profile_id").cast("string"))
+    visits = own.select(*visit).unionByName(patients.where("patient_profile_id IS NULL").select(*visit))
     # Plain equality, as in the published table: consultations without a profile get no statistics.
-    first = first_transaction(patients).withColumnRenamed("profile_id", "__profile")
-    patients = spread_join(patients.drop("created_at", "consultation_status"), first, [("profile_id", "__profile")]).drop("__profile")
+    first = first_transaction(visits).withColumnRenamed("profile_id", "__profile")
+    patients = spread_join(patients.select("id", "profile_id", "patient_name"), first, [("profile_id", "__profile")]).drop("__profile")
     ids = cur.select(F.col("id").alias("consultation_id"))
     funnel = conversion_funnel(ids, order_map, prescription, ledger).withColumnRenamed("consultation_id", "id")
     dept = department.groupBy(F.col("id").alias("__dept_id")).agg(F.max("name").alias("doctor_dpt_name"))

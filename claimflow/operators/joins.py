@@ -29,22 +29,25 @@ def spread_join(
     """Equi-join on ``pairs`` (left column, right column) that spreads NULL keys.
 
     NULL keys never match, yet a shuffle join hashes all of them to one reducer, so a
-    table where many rows lack the key would load one task with all of them. Rows
-    with a NULL key get a deterministic salt (a hash of the row) as an extra join key,
-    non-NULL keys get salt 0 on both sides, so matches are exactly those of the plain
-    join while the unmatched NULL-key rows spread over ``buckets`` reducers. For a full
-    join both sides are salted. Column names of the two sides must not clash.
+    table where many rows lack the key would load one task with all of them. For the
+    shuffle alone, the left side's NULL keys are filled with one of ``buckets`` values that a
+    hash of the row gives; they still match nothing. The right side joins by its keys as they are, so
+    one that was grouped by them isn't shuffled again. For a full join both sides have NULL keys to
+    spread, by a salt that is 0 for other keys. Keys are texts or numbers. Column names of the two
+    sides must not clash.
     """
     lkeys = [lk for lk, _ in pairs]
     rkeys = [rk for _, rk in pairs]
-    lsalt, rsalt = "__lsalt", "__rsalt"
-    l2 = left.withColumn(lsalt, _null_salt(left, lkeys, buckets))
+    cond = F.lit(True)
     if how in ("full", "full_outer", "outer"):
-        r2 = right.withColumn(rsalt, _null_salt(right, rkeys, buckets))
-    else:
-        # Always 0, but not a constant: the optimiser would fold that and drop the salt from the keys.
-        r2 = right.withColumn(rsalt, F.pmod(F.xxhash64(*rkeys), F.lit(1)).cast("int"))
-    cond = l2[lsalt] == r2[rsalt]
-    for lk, rk in pairs:
-        cond = cond & (l2[lk] == r2[rk])
-    return l2.join(r2, cond, how).drop(lsalt, rsalt)
+        l2 = left.withColumn("__lsalt", _null_salt(left, lkeys, buckets))
+        r2 = right.withColumn("__rsalt", _null_salt(right, rkeys, buckets))
+        for lk, rk in pairs:
+            cond = cond & (l2[lk] == r2[rk])
+        return l2.join(r2, (l2["__lsalt"] == r2["__rsalt"]) & cond, how).drop("__lsalt", "__rsalt")
+    filler = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
+    filled = {f"__filled{n}": F.coalesce(F.col(lk), filler.cast(left.schema[lk].dataType)) for n, lk in enumerate(lkeys)}
+    l2 = left.withColumns(filled)
+    for name, (lk, rk) in zip(filled, pairs):
+        cond = cond & (F.col(name) == F.col(rk)) & F.col(lk).isNotNull()
+    return l2.join(right, cond, how).drop(*filled)
